@@ -148,3 +148,176 @@ customer_version_history = _report("customer_version_history")
 sales_by_customer_version = _report("sales_by_customer_version")
 monthly_sales_by_category_as_of = _report("monthly_sales_by_category_as_of")
 stock_item_backorder_rate = _report("stock_item_backorder_rate")
+
+
+# Sources and checks.
+def validate_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every missing or empty source and every missing required column."""
+    from starmart.sources.extracts import check_sources
+    return check_sources(spark, folder)
+
+
+def _landed(spark: SparkSession, folder: str, extract_no: int = 1, run_id: str = "ingest-1", load_no: int = 1):
+    import datetime as dt
+
+    from starmart.sources.extracts import ingestion_counts, land_tables
+    from starmart.sources.tables import SOURCE_TABLES
+    target = new_run_folder(spark, "raw")
+    landed = land_tables(spark, folder, target, SOURCE_TABLES, customers_extract=extract_no)
+    counts = ingestion_counts(spark, folder, landed, run_id, load_no, dt.datetime.now(), customers_extract=extract_no)
+    return landed, write_table(counts, f"{target}/_ingestion_log")
+
+
+def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands every raw table (customers: extract 1) and returns file rows against loaded rows."""
+    return _landed(spark, folder)[1]
+
+
+def raw_key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical raw-table checks for an initial load of extract 1."""
+    from starmart.plans.checks import raw_key_checks as suite
+    landed, counts = _landed(spark, folder)
+    return suite(landed, counts)
+
+
+def raw_business_rule_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning-level business-rule checks on the raw sales tables, as of today."""
+    from starmart.plans.checks import raw_business_rule_warnings as suite
+    from starmart.sources.tables import SOURCE_TABLES
+    return suite({t: read_source(spark, folder, t) for t in SOURCE_TABLES})
+
+
+def dimension_and_history_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical dimension checks over the dimensions and the full customer history."""
+    from starmart.plans.checks import dimension_checks
+    mart = SalesMart(spark, folder)
+    last = _last_extract(spark, folder)
+    return dimension_checks(mart, S.clean_customers(mart.raw("customers"), last))
+
+
+def fact_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation of both facts with their source lines."""
+    from starmart.plans.checks import fact_checks as suite
+    mart = SalesMart(spark, folder)
+    return suite(mart, mart.order_lines, mart.invoice_lines)
+
+
+def unknown_member_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows pointing at Unknown members, per key."""
+    from starmart.plans.checks import unknown_member_checks as suite
+    return suite(SalesMart(spark, folder))
+
+
+def quality_gate(spark: SparkSession, folder: str, run_id: str = "gate-1") -> DataFrame:
+    """The raw ('oltp') stage evaluated by the gate: every check with its status."""
+    from starmart.operators.quality import union_all, with_status
+    from starmart.plans.checks import raw_business_rule_warnings as warnings
+    from starmart.plans.checks import raw_key_checks as keys
+    landed, counts = _landed(spark, folder)
+    return with_status(union_all([keys(landed, counts), warnings(landed)]), run_id)
+
+
+def table_counts_snapshot(spark: SparkSession, folder: str, run_id: str = "snapshot-1",
+                          load_no: int = 1) -> DataFrame:
+    """Row counts of the warehouse tables built from the folder."""
+    from starmart.plans.checks import table_counts
+    return table_counts(SalesMart(spark, folder), run_id, load_no)
+
+
+def rerun_stability_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the warehouse twice, independently, and checks the second build against the first."""
+    import datetime as dt
+
+    from starmart.operators.quality import rerun_stable
+    from starmart.plans.checks import table_counts
+    first = table_counts(SalesMart(spark, folder), "build-1", 1)
+    runs = spark.createDataFrame([("build-1", 1, "SUCCESS", dt.datetime(2000, 1, 1))],
+                                 "run_id string, load_no int, status string, started_at timestamp_ntz")
+    second = table_counts(SalesMart(spark, folder), "build-2", 1)
+    return rerun_stable(second, runs, first, 1)
+
+
+# Loads.
+def initial_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load 1 into a fresh warehouse root; returns every check result of the run."""
+    from starmart.plans.load import initial_load
+    return initial_load(spark, folder, new_run_folder(spark, "warehouse"), "initial-1")
+
+
+def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load of the last customer extract after an initial load that publishes regardless of its checks."""
+    from starmart.plans.load import incremental_load, initial_load
+    root = new_run_folder(spark, "warehouse")
+    initial_load(spark, folder, root, "initial-1", enforce=(), export_reports=False)
+    return incremental_load(spark, folder, root, _last_extract(spark, folder), "incremental-1")
+
+
+def _published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from starmart.plans.load import WAREHOUSE_TABLES, Warehouse
+    paths = Warehouse(spark, root).current_paths()
+    return {name: spark.read.parquet(paths[name]) for name in WAREHOUSE_TABLES}
+
+
+def replay_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the incremental load of the last extract twice and compares every published table."""
+    from starmart.plans.load import incremental_load, initial_load, same_rows
+    root = new_run_folder(spark, "warehouse")
+    last = _last_extract(spark, folder)
+    initial_load(spark, folder, root, "initial-1", enforce=(), export_reports=False)
+    incremental_load(spark, folder, root, last, "incremental-1", enforce=(), export_reports=False)
+    before = _published(spark, root)
+    incremental_load(spark, folder, root, last, "incremental-2", enforce=(), export_reports=False)
+    after = _published(spark, root)
+    rows = [(name, before[name].count(), after[name].count(), same_rows(before[name], after[name]))
+            for name in before]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, identical boolean")
+
+
+def resume_load_after_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops a load after its dimensions, restarts it, and compares with an uninterrupted load."""
+    from starmart.plans.load import LoadStopped, initial_load, same_rows
+    clean_root, broken_root = new_run_folder(spark, "warehouse"), new_run_folder(spark, "warehouse")
+    initial_load(spark, folder, clean_root, "initial-1", enforce=(), export_reports=False)
+    try:
+        initial_load(spark, folder, broken_root, "initial-1", enforce=(), export_reports=False,
+                     stop_after="load_dimensions")
+    except LoadStopped:
+        pass
+    initial_load(spark, folder, broken_root, "initial-1", enforce=(), export_reports=False)
+    a, b = _published(spark, clean_root), _published(spark, broken_root)
+    rows = [(name, same_rows(a[name].drop("loaded_at"), b[name].drop("loaded_at"))) for name in a]
+    return spark.createDataFrame(rows, "table_name string, identical boolean")
+
+
+def export_business_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs a load that publishes and exports, then counts the data rows of each exported CSV."""
+    from starmart.plans.load import Warehouse, initial_load
+    root = new_run_folder(spark, "warehouse")
+    initial_load(spark, folder, root, "initial-1", enforce=())
+    wh = Warehouse(spark, root)
+    parts = []
+    for name in R.EXPORTED_REPORTS:
+        csv = spark.read.option("header", True).csv(f"{wh.run_folder('initial-1')}/reports/{name}")
+        parts.append(csv.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
+                        .select(F.lit(name).alias("report_name"), "rows_written"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_audit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Three runs - a gated initial load, an ungated one and an incremental load - and their audit."""
+    from starmart.plans.load import Warehouse, incremental_load, initial_load, run_history
+    root = new_run_folder(spark, "warehouse")
+    initial_load(spark, folder, root, "run-1", export_reports=False)
+    initial_load(spark, folder, root, "run-2", enforce=(), export_reports=False)
+    incremental_load(spark, folder, root, _last_extract(spark, folder), "run-3", enforce=(), export_reports=False)
+    return run_history(Warehouse(spark, root))
+
+
+def write_partitioned_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the sale fact partitioned by invoice month and reports each written partition."""
+    from starmart.plans.partitioned import write_fact_sale_by_month
+    path = f"{new_run_folder(spark, 'fact_sale_by_month')}/fact_sale"
+    return write_fact_sale_by_month(SalesMart(spark, folder).fact_sale, path)
