@@ -321,3 +321,102 @@ def write_partitioned_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.plans.partitioned import write_fact_sale_by_month
     path = f"{new_run_folder(spark, 'fact_sale_by_month')}/fact_sale"
     return write_fact_sale_by_month(SalesMart(spark, folder).fact_sale, path)
+
+
+# Analyses.
+def backorder_chains(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.analysis import backorder_chains as run
+    return run(read_source(spark, folder, "sales_orders"))
+
+
+def bill_to_account_rollup(spark: SparkSession, folder: str, extract_no: int | None = None) -> DataFrame:
+    """Ultimate paying account of each customer of the last extract (or ``extract_no``)."""
+    from starmart.plans.analysis import bill_to_account_rollup as run
+    return run(S.clean_customers(read_source(spark, folder, "customers"),
+                                 extract_no or _last_extract(spark, folder)))
+
+
+def delivery_lateness_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.analysis import delivery_lateness_by_month as run
+    mart = SalesMart(spark, folder)
+    return run(mart.invoices, mart.sales_orders)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.analysis import customer_cohort_retention as run
+    return run(SalesMart(spark, folder).sales_orders)
+
+
+def customers_active_across_cutoff(spark: SparkSession, folder: str, cutoff=None, n: int | None = None) -> DataFrame:
+    """Customers ordering both before and on or after the cutoff (default 2020-07-01)."""
+    import datetime as dt
+
+    from starmart.plans.analysis import customers_active_across_cutoff as run
+    return run(SalesMart(spark, folder).sales_orders, cutoff or dt.date(2020, 7, 1), n)
+
+
+def inferred_customer_members(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.analysis import inferred_customer_members as run
+    mart = SalesMart(spark, folder)
+    return run(mart.sales_orders, mart.invoices, mart.raw("customers"))
+
+
+def load_freshness_report(spark: SparkSession, folder: str, load_time=None) -> DataFrame:
+    """Freshness of the raw sales tables at ``load_time`` (default: now)."""
+    import datetime as dt
+
+    from starmart.plans.analysis import load_freshness_report as run
+    tables = ("sales_orders", "order_lines", "invoices", "invoice_lines", "customers")
+    return run({t: read_source(spark, folder, t) for t in tables}, load_time or dt.datetime.now())
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.analysis import duplicate_key_report as run
+    from starmart.sources.tables import SOURCE_TABLES
+    return run({t: spark.read.parquet(f"{folder.rstrip('/')}/{t}.parquet") for t in SOURCE_TABLES})
+
+
+def orphan_key_report(spark: SparkSession, folder: str, extract_no: int | None = None) -> DataFrame:
+    """Missing parents of every checked link, customers taken from the last extract."""
+    from starmart.plans.analysis import orphan_key_report as run
+    from starmart.sources.tables import SOURCE_TABLES
+    raw = {t: read_source(spark, folder, t) for t in SOURCE_TABLES}
+    raw["customers"] = raw["customers"].where(F.col("extract_no") == (extract_no or _last_extract(spark, folder)))
+    return run(raw)
+
+
+# Estimates, samples and models.
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.estimates import approx_distinct_customers_by_month as run
+    return run(SalesMart(spark, folder).invoices)
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.estimates import approx_invoice_value_quantiles as run
+    mart = SalesMart(spark, folder)
+    return run(mart.fact_sale, mart.dim_city)
+
+
+def approx_top_items_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.estimates import approx_top_items_by_quantity as run
+    return run(SalesMart(spark, folder).order_lines)
+
+
+def stratified_order_sample(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
+    from starmart.plans.estimates import stratified_order_sample as run
+    return run(SalesMart(spark, folder).sales_orders, n, seed)
+
+
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.models import customer_rfm_segments as run
+    mart = SalesMart(spark, folder)
+    return run(mart.invoices, mart.invoice_lines, mart.raw("customers"))
+
+
+def backorder_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains on past picked lines and returns the short-pick risk of every line not yet picked."""
+    from starmart.plans.models import backorder_risk_model as fit
+    from starmart.plans.models import score_open_lines
+    mart = SalesMart(spark, folder)
+    model, history, _ = fit(mart.order_lines, mart.sales_orders)
+    return score_open_lines(model, mart.order_lines, mart.sales_orders, history)
