@@ -420,3 +420,78 @@ def backorder_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     mart = SalesMart(spark, folder)
     model, history, _ = fit(mart.order_lines, mart.sales_orders)
     return score_open_lines(model, mart.order_lines, mart.sales_orders, history)
+
+
+# Streams and incremental merges.
+def _mart_tables(mart: SalesMart) -> dict[str, DataFrame]:
+    return {"invoices": mart.invoices, "sales_orders": mart.sales_orders, "dim_customer": mart.dim_customer,
+            "dim_city": mart.dim_city, "dim_stock_item": mart.dim_stock_item, "dim_employee": mart.dim_employee}
+
+
+def _stream_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    from starmart.streaming.sales import read_stream
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
+    return read_stream(spark, folder, schema, pattern=f"{table}.parquet")
+
+
+def stream_latest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the order lines and keeps the latest version of each line."""
+    from starmart.streaming.sales import latest_order_lines, read_table
+    run = new_run_folder(spark, "latest_order_lines")
+    latest_order_lines(_stream_of(spark, folder, "order_lines"), f"{run}/sink", f"{run}/checkpoint")
+    return read_table(spark, f"{run}/sink")
+
+
+def stream_fact_sale_from_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the invoice lines into the sale fact, once per line."""
+    from starmart.streaming.sales import fact_sale_stream, read_fact_batches
+    run = new_run_folder(spark, "fact_sale_stream")
+    mart = SalesMart(spark, folder)
+    fact_sale_stream(_stream_of(spark, folder, "invoice_lines"), _mart_tables(mart), f"{run}/sink",
+                     f"{run}/checkpoint")
+    return read_fact_batches(spark, f"{run}/sink")
+
+
+def stream_hourly_order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly order-line activity by event time from the order-line stream."""
+    from starmart.streaming.sales import hourly_order_intake, read_table
+    run = new_run_folder(spark, "hourly_intake")
+    hourly_order_intake(_stream_of(spark, folder, "order_lines"), f"{run}/sink", f"{run}/checkpoint")
+    return read_table(spark, f"{run}/sink").drop("_batch").orderBy("window_start")
+
+
+def stream_daily_sales_by_territory(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net sales per sales territory from the invoice-line stream."""
+    from starmart.streaming.sales import daily_sales_by_territory, read_table
+    run = new_run_folder(spark, "daily_territory")
+    daily_sales_by_territory(_stream_of(spark, folder, "invoice_lines"), _mart_tables(SalesMart(spark, folder)),
+                             f"{run}/sink", f"{run}/checkpoint")
+    out = read_table(spark, f"{run}/sink")
+    return out.select("invoice_date", "sales_territory", F.col("lines").cast("bigint"),
+                      F.col("sales_excluding_tax").cast("decimal(28,2)"), F.col("profit").cast("decimal(28,2)")) \
+              .orderBy("invoice_date", "sales_territory")
+
+
+def merge_invoice_lines_into_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the invoice lines and merges each micro-batch into the sale fact by line id."""
+    from starmart.streaming.merges import fact_sale_view, merge_invoice_lines
+    run = new_run_folder(spark, "merge_fact_sale")
+    tables = _mart_tables(SalesMart(spark, folder))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        merge_invoice_lines(batch, tables, f"{run}/fact_sale")
+
+    q = _stream_of(spark, folder, "invoice_lines").writeStream.foreachBatch(each) \
+        .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
+    q.awaitTermination()
+    return fact_sale_view(spark, f"{run}/fact_sale")
+
+
+def merge_order_lines_into_fact_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the order lines, then the invoice lines, into the order fact as two arrivals."""
+    from starmart.streaming.merges import fact_order_view, merge_order_lines
+    run = new_run_folder(spark, "merge_fact_order")
+    tables = _mart_tables(SalesMart(spark, folder))
+    merge_order_lines(read_source(spark, folder, "order_lines"), None, tables, run, 0)
+    merge_order_lines(None, read_source(spark, folder, "invoice_lines"), tables, run, 1)
+    return fact_order_view(spark, run)
