@@ -2,7 +2,8 @@
 
 A source folder holds the raw extracts as ``<table>.parquet``.  Jobs that build a
 warehouse table write it under a fresh folder of the shared working root and return
-the written table.  Report jobs build the mart lazily and return the report.
+the written table.  Report jobs use the mart of the folder, built once per session
+(:meth:`SalesMart.shared`), and return the report.
 """
 
 from __future__ import annotations
@@ -51,25 +52,25 @@ def clean_customer_extract(spark: SparkSession, folder: str, extract_no: int = 1
 
 # Dimensions.
 def build_dim_city(spark: SparkSession, folder: str) -> DataFrame:
-    return _write(spark, "dim_city", SalesMart(spark, folder).dim_city)
+    return _write(spark, "dim_city", SalesMart.shared(spark, folder).dim_city)
 
 
 def build_dim_employee(spark: SparkSession, folder: str) -> DataFrame:
-    return _write(spark, "dim_employee", SalesMart(spark, folder).dim_employee)
+    return _write(spark, "dim_employee", SalesMart.shared(spark, folder).dim_employee)
 
 
 def build_dim_stock_item(spark: SparkSession, folder: str) -> DataFrame:
-    return _write(spark, "dim_stock_item", SalesMart(spark, folder).dim_stock_item)
+    return _write(spark, "dim_stock_item", SalesMart.shared(spark, folder).dim_stock_item)
 
 
 def build_bridge_stock_item_group(spark: SparkSession, folder: str) -> DataFrame:
-    return _write(spark, "bridge_stock_item_group", SalesMart(spark, folder).bridge_stock_item_group)
+    return _write(spark, "bridge_stock_item_group", SalesMart.shared(spark, folder).bridge_stock_item_group)
 
 
 def build_dim_customer_initial(spark: SparkSession, folder: str, run_id: str = "extract-1",
                                loaded_at=None) -> DataFrame:
     """Initial customer dimension from extract 1; by default stamped like that extract."""
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     if loaded_at is None:
         loaded_at = mart.raw("customers").where("extract_no = 1").agg(F.max("extracted_at")).first()[0]
     dim = D.dim_customer_initial(mart.staged_customers(1), run_id, loaded_at)
@@ -77,12 +78,12 @@ def build_dim_customer_initial(spark: SparkSession, folder: str, run_id: str = "
 
 
 def customer_history_all_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    return SalesMart(spark, folder).dim_customer
+    return SalesMart.shared(spark, folder).dim_customer
 
 
 def apply_customer_extract(spark: SparkSession, folder: str, extract_no: int | None = None) -> DataFrame:
     """Merges the last extract (or ``extract_no``) into the history of the extracts before it."""
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     last = extract_no or _last_extract(spark, folder)
     customers = mart.raw("customers")
     earlier = customers.where(F.col("extract_no") < last)
@@ -99,7 +100,7 @@ def customer_change_log(spark: SparkSession, folder: str, old_extract: int | Non
                         new_extract: int | None = None) -> DataFrame:
     """Column-level changes between two extracts (by default the last two)."""
     from starmart.operators.scd import snapshot_diff
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     new_extract = new_extract or _last_extract(spark, folder)
     old_extract = old_extract or new_extract - 1
     types = {c: 2 for c in D.CUSTOMER_TYPE2} | {c: 1 for c in D.CUSTOMER_TYPE1}
@@ -108,23 +109,23 @@ def customer_change_log(spark: SparkSession, folder: str, old_extract: int | Non
 
 def cdc_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Insert, update and delete rows between consecutive customer extracts."""
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     return D.customer_changes(mart.staged_customers())
 
 
 # Facts.
 def build_fact_order(spark: SparkSession, folder: str) -> DataFrame:
-    return _write(spark, "fact_order", SalesMart(spark, folder).fact_order)
+    return _write(spark, "fact_order", SalesMart.shared(spark, folder).fact_order)
 
 
 def build_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
-    return _write(spark, "fact_sale", SalesMart(spark, folder).fact_sale)
+    return _write(spark, "fact_sale", SalesMart.shared(spark, folder).fact_sale)
 
 
 # Reports.
 def _report(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return R.build_report(name, SalesMart(spark, folder))
+        return R.build_report(name, SalesMart.shared(spark, folder))
     job.__name__ = name
     job.__doc__ = getattr(R, name).__doc__
     return job
@@ -190,7 +191,7 @@ def raw_business_rule_warnings(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_and_history_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Critical dimension checks over the dimensions and the full customer history."""
     from starmart.plans.checks import dimension_checks
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     last = _last_extract(spark, folder)
     return dimension_checks(mart, S.clean_customers(mart.raw("customers"), last))
 
@@ -198,30 +199,30 @@ def dimension_and_history_checks(spark: SparkSession, folder: str) -> DataFrame:
 def fact_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciliation of both facts with their source lines."""
     from starmart.plans.checks import fact_checks as suite
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     return suite(mart, mart.order_lines, mart.invoice_lines)
 
 
 def unknown_member_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows pointing at Unknown members, per key."""
     from starmart.plans.checks import unknown_member_checks as suite
-    return suite(SalesMart(spark, folder))
+    return suite(SalesMart.shared(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str, run_id: str = "gate-1") -> DataFrame:
     """The raw ('oltp') stage evaluated by the gate: every check with its status."""
-    from starmart.operators.quality import union_all, with_status
-    from starmart.plans.checks import raw_business_rule_warnings as warnings
-    from starmart.plans.checks import raw_key_checks as keys
+    from starmart.operators.quality import evaluate, with_status
+    from starmart.plans.checks import raw_business_rule_warnings_parts as warnings
+    from starmart.plans.checks import raw_key_checks_parts as keys
     landed, counts = _landed(spark, folder)
-    return with_status(union_all([keys(landed, counts), warnings(landed)]), run_id)
+    return with_status(evaluate([*keys(landed, counts), *warnings(landed)]), run_id)
 
 
 def table_counts_snapshot(spark: SparkSession, folder: str, run_id: str = "snapshot-1",
                           load_no: int = 1) -> DataFrame:
     """Row counts of the warehouse tables built from the folder."""
     from starmart.plans.checks import table_counts
-    return table_counts(SalesMart(spark, folder), run_id, load_no)
+    return table_counts(SalesMart.shared(spark, folder), run_id, load_no)
 
 
 def rerun_stability_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +321,7 @@ def write_partitioned_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the sale fact partitioned by invoice month and reports each written partition."""
     from starmart.plans.partitioned import write_fact_sale_by_month
     path = f"{new_run_folder(spark, 'fact_sale_by_month')}/fact_sale"
-    return write_fact_sale_by_month(SalesMart(spark, folder).fact_sale, path)
+    return write_fact_sale_by_month(SalesMart.shared(spark, folder).fact_sale, path)
 
 
 # Analyses.
@@ -338,13 +339,13 @@ def bill_to_account_rollup(spark: SparkSession, folder: str, extract_no: int | N
 
 def delivery_lateness_by_month(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.plans.analysis import delivery_lateness_by_month as run
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     return run(mart.invoices, mart.sales_orders)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.plans.analysis import customer_cohort_retention as run
-    return run(SalesMart(spark, folder).sales_orders)
+    return run(SalesMart.shared(spark, folder).sales_orders)
 
 
 def customers_active_across_cutoff(spark: SparkSession, folder: str, cutoff=None, n: int | None = None) -> DataFrame:
@@ -352,12 +353,12 @@ def customers_active_across_cutoff(spark: SparkSession, folder: str, cutoff=None
     import datetime as dt
 
     from starmart.plans.analysis import customers_active_across_cutoff as run
-    return run(SalesMart(spark, folder).sales_orders, cutoff or dt.date(2020, 7, 1), n)
+    return run(SalesMart.shared(spark, folder).sales_orders, cutoff or dt.date(2020, 7, 1), n)
 
 
 def inferred_customer_members(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.plans.analysis import inferred_customer_members as run
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     return run(mart.sales_orders, mart.invoices, mart.raw("customers"))
 
 
@@ -388,28 +389,28 @@ def orphan_key_report(spark: SparkSession, folder: str, extract_no: int | None =
 # Estimates, samples and models.
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.plans.estimates import approx_distinct_customers_by_month as run
-    return run(SalesMart(spark, folder).invoices)
+    return run(SalesMart.shared(spark, folder).invoices)
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.plans.estimates import approx_invoice_value_quantiles as run
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     return run(mart.fact_sale, mart.dim_city)
 
 
 def approx_top_items_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.plans.estimates import approx_top_items_by_quantity as run
-    return run(SalesMart(spark, folder).order_lines)
+    return run(SalesMart.shared(spark, folder).order_lines)
 
 
 def stratified_order_sample(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
     from starmart.plans.estimates import stratified_order_sample as run
-    return run(SalesMart(spark, folder).sales_orders, n, seed)
+    return run(SalesMart.shared(spark, folder).sales_orders, n, seed)
 
 
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.plans.models import customer_rfm_segments as run
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     return run(mart.invoices, mart.invoice_lines, mart.raw("customers"))
 
 
@@ -417,7 +418,7 @@ def backorder_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Trains on past picked lines and returns the short-pick risk of every line not yet picked."""
     from starmart.plans.models import backorder_risk_model as fit
     from starmart.plans.models import score_open_lines
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     model, history, _ = fit(mart.order_lines, mart.sales_orders)
     return score_open_lines(model, mart.order_lines, mart.sales_orders, history)
 
@@ -446,7 +447,7 @@ def stream_fact_sale_from_invoice_lines(spark: SparkSession, folder: str) -> Dat
     """Streams the invoice lines into the sale fact, once per line."""
     from starmart.streaming.sales import fact_sale_stream, read_fact_batches
     run = new_run_folder(spark, "fact_sale_stream")
-    mart = SalesMart(spark, folder)
+    mart = SalesMart.shared(spark, folder)
     fact_sale_stream(_stream_of(spark, folder, "invoice_lines"), _mart_tables(mart), f"{run}/sink",
                      f"{run}/checkpoint")
     return read_fact_batches(spark, f"{run}/sink")
@@ -464,7 +465,7 @@ def stream_daily_sales_by_territory(spark: SparkSession, folder: str) -> DataFra
     """Daily net sales per sales territory from the invoice-line stream."""
     from starmart.streaming.sales import daily_sales_by_territory, read_table
     run = new_run_folder(spark, "daily_territory")
-    daily_sales_by_territory(_stream_of(spark, folder, "invoice_lines"), _mart_tables(SalesMart(spark, folder)),
+    daily_sales_by_territory(_stream_of(spark, folder, "invoice_lines"), _mart_tables(SalesMart.shared(spark, folder)),
                              f"{run}/sink", f"{run}/checkpoint")
     out = read_table(spark, f"{run}/sink")
     return out.select("invoice_date", "sales_territory", F.col("lines").cast("bigint"),
@@ -476,7 +477,7 @@ def merge_invoice_lines_into_fact_sale(spark: SparkSession, folder: str) -> Data
     """Streams the invoice lines and merges each micro-batch into the sale fact by line id."""
     from starmart.streaming.merges import fact_sale_view, merge_invoice_lines
     run = new_run_folder(spark, "merge_fact_sale")
-    tables = _mart_tables(SalesMart(spark, folder))
+    tables = _mart_tables(SalesMart.shared(spark, folder))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_invoice_lines(batch, tables, f"{run}/fact_sale")
@@ -491,7 +492,7 @@ def merge_order_lines_into_fact_order(spark: SparkSession, folder: str) -> DataF
     """Merges the order lines, then the invoice lines, into the order fact as two arrivals."""
     from starmart.streaming.merges import fact_order_view, merge_order_lines
     run = new_run_folder(spark, "merge_fact_order")
-    tables = _mart_tables(SalesMart(spark, folder))
+    tables = _mart_tables(SalesMart.shared(spark, folder))
     merge_order_lines(read_source(spark, folder, "order_lines"), None, tables, run, 0)
     merge_order_lines(None, read_source(spark, folder, "invoice_lines"), tables, run, 1)
     return fact_order_view(spark, run)

@@ -13,13 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-UNKNOWN_KEY = -1
-
+from starmart.sources.sinks import materialize
 
-def _ensure_checkpoint_dir(spark) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        from starmart.sources.sinks import ensure_checkpoint_dir
-        ensure_checkpoint_dir(spark)
+UNKNOWN_KEY = -1
 
 
 def _key_partitions(df: DataFrame, partitions: int | None) -> int:
@@ -37,17 +33,20 @@ def number_in_order(df: DataFrame, order_by: Sequence[Column | str], out: str, m
     counts of the ranges before them.  Equal ordering values land in the same range, so
     ranks are exact across ranges.  The table of range sizes has one row per partition.
 
-    The numbered rows are checkpointed once, so the positions and the range sizes are
-    read from the same stored rows: range boundaries come from sampling and could differ
-    if the partitioning were computed twice.
+    The numbered rows are written once to shared storage, so the positions and the range
+    sizes are read from the same stored rows: range boundaries come from sampling and
+    could differ if the partitioning were computed twice.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = _key_partitions(df, partitions)
     ranged = df.repartitionByRange(n, *cols).withColumn("_nr_range", F.spark_partition_id())
-    fn = F.rank() if method == "rank" else F.row_number()
-    numbered = ranged.withColumn("_nr_pos", fn.over(Window.partitionBy("_nr_range").orderBy(*cols)))
-    _ensure_checkpoint_dir(df.sparkSession)
-    numbered = numbered.checkpoint(eager=True)
+    if method == "rank":
+        numbered = ranged.withColumn("_nr_pos", F.rank().over(Window.partitionBy("_nr_range").orderBy(*cols)))
+    else:
+        # Sorted inside its range, a row's position is the low bits of its increasing id.
+        within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+        numbered = ranged.sortWithinPartitions(*cols).withColumn("_nr_pos", within)
+    numbered = materialize(numbered, "numbered")
     sizes = numbered.groupBy("_nr_range").agg(F.count(F.lit(1)).alias("_nr_size"))
     # One row per range partition: a bounded table, ordered in a single task on purpose.
     before = Window.orderBy("_nr_range").rowsBetween(Window.unboundedPreceding, -1)

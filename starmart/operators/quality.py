@@ -163,6 +163,20 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def evaluate(parts: Sequence[DataFrame], workers: int = 8) -> DataFrame:
+    """Computes check rows part by part, concurrently, and returns them as one small frame.
+
+    Each part is a handful of aggregates; running them as separate jobs from driver
+    threads keeps every plan small.  Only the check rows - one per check - reach the
+    driver.
+    """
+    from starmart.sources.sinks import run_concurrently
+    results = run_concurrently({i: (lambda p=p: p.collect()) for i, p in enumerate(parts)}, workers)
+    rows = [tuple(r) for i in range(len(parts)) for r in results[i]]
+    schema = "stage string, check_name string, table_name string, severity string, failed_rows bigint"
+    return parts[0].sparkSession.createDataFrame(rows, schema)
+
+
 def gate_failed(gated: DataFrame) -> bool:
     """True when any check of the evaluated stage has status FAIL."""
     return gated.where(F.col("status") == "FAIL").limit(1).count() > 0

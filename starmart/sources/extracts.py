@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.sinks import write_table
+from starmart.sources.sinks import run_concurrently, write_table
 from starmart.sources.tables import REQUIRED_COLUMNS, source_path
 
 BOM = "﻿"
@@ -61,15 +61,22 @@ def check_sources(spark: SparkSession, folder: str,
     No rows when all is well.  Only metadata and one row per source are read.
     """
     problems: list[tuple[str, str, str | None]] = []
+    probes = []
     for table, columns in required.items():
         df = _open(spark, source_path(folder, table))
         if df is None:
             problems.append((table, "missing", None))
             continue
         names = {c.lstrip(BOM) for c in df.columns}
-        if not df.take(1):
-            problems.append((table, "empty", None))
+        probes.append(df.limit(1).select(F.lit(table).alias("table_name")))
         problems.extend((table, "missing_column", c) for c in columns if c not in names)
+    if probes:
+        seen = probes[0]
+        for p in probes[1:]:
+            seen = seen.unionByName(p)
+        present = {r[0] for r in seen.collect()}
+        problems.extend((t, "empty", None) for t in required if t not in present
+                        and not any(p[0] == t and p[1] == "missing" for p in problems))
     return spark.createDataFrame(problems, PROBLEM_SCHEMA)
 
 
@@ -82,13 +89,13 @@ def land_tables(spark: SparkSession, folder: str, target: str, tables: Sequence[
 
     The customer table keeps only the rows of ``customers_extract`` when given.
     """
-    landed = {}
-    for table in tables:
+    def land(table: str):
         src = spark.read.parquet(source_path(folder, table))
         if table == "customers" and customers_extract is not None:
             src = src.where(F.col("extract_no") == customers_extract)
-        landed[table] = write_table(src, f"{target.rstrip('/')}/{table}")
-    return landed
+        return lambda: write_table(src, f"{target.rstrip('/')}/{table}")
+
+    return run_concurrently({table: land(table) for table in tables})
 
 
 def ingestion_counts(spark: SparkSession, folder: str, landed: Mapping[str, DataFrame], run_id: str, load_no: int,

@@ -31,6 +31,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/starmart/checkpoints")
 
 
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Writes an intermediate result once to shared storage and returns it read back.
+
+    Later steps read the stored rows instead of re-running the lineage, planners see the
+    real size of the data (so small results are broadcast), and a lost executor costs a
+    re-read rather than a recomputation.
+    """
+    path = f"{new_run_folder(df.sparkSession, 'tmp')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Full refresh of a Parquet table: the same input always gives the same table.
 
@@ -59,3 +71,25 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(path)
+
+
+def run_concurrently(tasks: dict, workers: int = 8) -> dict:
+    """Runs independent Spark actions from driver threads and returns their results by name.
+
+    Spark schedules the jobs of several threads side by side, so many small writes or
+    aggregates keep every executor busy instead of running one after another.  The first
+    failure is raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    results, errors = {}, []
+    for name, fut in futures.items():
+        try:
+            results[name] = fut.result()
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
