@@ -202,7 +202,12 @@ def history_from_snapshots(snapshots: DataFrame, spec: ScdSpec, snapshot_col: st
         F.col(sn), F.col("effective_date").cast("date").alias("_eff"),
         F.col("run_id").cast("string").alias("_run"), F.col("loaded_at").cast("timestamp_ntz").alias("_at"),
         (F.col(sn) == F.min(sn).over(Window.partitionBy())).alias("_first"))
-    rows = snapshots.join(F.broadcast(meta), sn)
+    rows = snapshots.join(F.broadcast(meta.drop("_first")), sn)
+    # Versions of the first snapshot that holds any row start at the low date: before it
+    # the dimension held only the Unknown member.
+    first_rows = snapshots.agg(F.min(sn).alias("_first_sn"), F.lit(1).alias("_one"))
+    rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(first_rows), "_one") \
+               .withColumn("_first", F.col(sn) == F.col("_first_sn")).drop("_one", "_first_sn")
     per_key = Window.partitionBy(bk).orderBy(sn)
     whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest = F.last(F.struct(*[F.col(c) for c in spec.overwritten]), ignorenulls=False).over(whole_key)
