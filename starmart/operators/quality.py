@@ -59,6 +59,19 @@ def unique(df: DataFrame, key: str | Sequence[str], table: str, stage: str, name
     return _row(dup.agg(F.count(F.lit(1)).alias("n")), stage, name, table, severity, F.col("n"))
 
 
+def key_checks(df: DataFrame, key: str, table: str, stage: str, severity: str = CRITICAL) -> DataFrame:
+    """``pk_not_null`` (rows with a null key) and ``pk_unique`` (key values held by more than one
+    row, nulls forming one group) from a single aggregation over the key."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_key.agg(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"),
+                         F.count_if(F.col("_n") > 1).alias("_dups"))
+    rows = F.array(F.struct(F.lit("pk_not_null").alias("check_name"), F.col("_nulls").alias("failed_rows")),
+                   F.struct(F.lit("pk_unique").alias("check_name"), F.col("_dups").alias("failed_rows")))
+    return totals.select(F.inline(rows)).select(
+        F.lit(stage).alias("stage"), "check_name", F.lit(table).alias("table_name"), F.lit(severity).alias("severity"),
+        F.col("failed_rows").cast("bigint"))
+
+
 def foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str, table: str, stage: str,
                 name: str | None = None, severity: str = CRITICAL) -> DataFrame:
     """Child rows with a non-null id that no parent row holds (an anti join)."""

@@ -105,19 +105,17 @@ def ingestion_counts(spark: SparkSession, folder: str, landed: Mapping[str, Data
     File rows are counted on the source with every column read as text, so a value that
     does not parse cannot hide a row.  All counts run as one job.
     """
-    parts = []
-    for table, loaded in landed.items():
-        path = source_path(folder, table)
-        src = spark.read.parquet(path)
-        if table == "customers" and customers_extract is not None:
-            src = src.where(F.col("extract_no") == customers_extract)
-        as_text = src.select(*[F.col(c).cast("string") for c in src.columns])
-        a = as_text.agg(F.count(F.lit(1)).alias("rows_in_file"), F.lit(table).alias("table_name"))
-        b = loaded.agg(F.count(F.lit(1)).alias("rows_loaded"), F.lit(table).alias("table_name"))
-        parts.append(a.join(b, "table_name").withColumn("source_file", F.lit(path)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(run_id).alias("run_id"), F.lit(load_no).cast("int").alias("load_no"), "table_name",
-                      "source_file", F.col("rows_in_file").cast("bigint"), F.col("rows_loaded").cast("bigint"),
-                      F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"))
+    def counts(table: str, loaded: DataFrame):
+        def run():
+            src = spark.read.parquet(source_path(folder, table))
+            if table == "customers" and customers_extract is not None:
+                src = src.where(F.col("extract_no") == customers_extract)
+            as_text = src.select(*[F.col(c).cast("string") for c in src.columns])
+            return as_text.count(), loaded.count()
+        return run
+
+    got = run_concurrently({t: counts(t, df) for t, df in landed.items()})
+    rows = [(run_id, load_no, t, source_path(folder, t), got[t][0], got[t][1], ingested_at) for t in landed]
+    schema = ("run_id string, load_no int, table_name string, source_file string, rows_in_file bigint, "
+              "rows_loaded bigint, ingested_at timestamp_ntz")
+    return spark.createDataFrame(rows, schema)
