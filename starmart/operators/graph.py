@@ -17,9 +17,8 @@ END, ABSENT, LOOP = "end", "absent", "loop"
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    from starmart.sources.sinks import ensure_checkpoint_dir
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from starmart.sources.sinks import materialize
+    return materialize(df, "chain_state")
 
 
 def resolve_chains(links: DataFrame, node: str, target: str, stop_on_self: bool = True) -> DataFrame:
