@@ -309,12 +309,15 @@ def export_business_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_audit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Three runs - a gated initial load, an ungated one and an incremental load - and their audit."""
-    from starmart.plans.load import Warehouse, incremental_load, initial_load, run_history
+    from starmart.plans.load import Warehouse, export_run_evidence, incremental_load, initial_load, run_history
     root = new_run_folder(spark, "warehouse")
     initial_load(spark, folder, root, "run-1", export_reports=False)
     initial_load(spark, folder, root, "run-2", enforce=(), export_reports=False)
     incremental_load(spark, folder, root, _last_extract(spark, folder), "run-3", enforce=(), export_reports=False)
-    return run_history(Warehouse(spark, root))
+    wh = Warehouse(spark, root)
+    for run_id in ("run-1", "run-2", "run-3"):
+        export_run_evidence(wh, run_id)
+    return run_history(wh)
 
 
 def write_partitioned_fact_sale(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from starmart.plans.load import Warehouse, incremental_load, initial_load, run_history, same_rows
+from starmart.plans.load import (Warehouse, export_run_evidence, incremental_load, initial_load, run_history,
+                                 same_rows)
 from starmart.sources.extracts import check_sources, read_extract
 
 
@@ -19,6 +20,9 @@ def test_gated_load_publishes_nothing_and_keeps_the_last_good_tables(spark, smal
     assert Warehouse(spark, root).current_paths() == good
     statuses = {r["run_id"]: r["status"] for r in run_history(Warehouse(spark, root)).collect()}
     assert statuses == {"r1": "FAILED", "r2": "SUCCESS", "r3": "FAILED"}
+    paths = export_run_evidence(Warehouse(spark, root), "r1")
+    dq = spark.read.option("header", True).csv(paths["dq_results"])
+    assert dq.count() == rows.count() and {r["run_id"] for r in dq.collect()} == {"r1"}
 
 
 def test_incremental_load_needs_a_dimension_and_replays_identically(spark, small, scratch):
