@@ -8,15 +8,29 @@ the written table.  Report jobs use the mart of the folder, built once per sessi
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import quality as Q
+from starmart.operators import scd as SCD
+from starmart.plans import analysis as A
+from starmart.plans import checks as C
 from starmart.plans import dimensions as D
+from starmart.plans import estimates as EST
+from starmart.plans import load as L
+from starmart.plans import models as MOD
+from starmart.plans import partitioned as PART
 from starmart.plans import reports as R
 from starmart.plans import staging as S
 from starmart.plans.mart import SalesMart
+from starmart.sources import extracts as EX
+from starmart.sources import tables as TB
 from starmart.sources.sinks import new_run_folder, write_table
 from starmart.sources.tables import read_source
+from starmart.streaming import merges as MG
+from starmart.streaming import sales as ST
 
 
 def _write(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -99,12 +113,11 @@ def apply_customer_extract(spark: SparkSession, folder: str, extract_no: int | N
 def customer_change_log(spark: SparkSession, folder: str, old_extract: int | None = None,
                         new_extract: int | None = None) -> DataFrame:
     """Column-level changes between two extracts (by default the last two)."""
-    from starmart.operators.scd import snapshot_diff
     mart = SalesMart.shared(spark, folder)
     new_extract = new_extract or _last_extract(spark, folder)
     old_extract = old_extract or new_extract - 1
     types = {c: 2 for c in D.CUSTOMER_TYPE2} | {c: 1 for c in D.CUSTOMER_TYPE1}
-    return snapshot_diff(mart.staged_customers(old_extract), mart.staged_customers(new_extract), "customer_id", types)
+    return SCD.snapshot_diff(mart.staged_customers(old_extract), mart.staged_customers(new_extract), "customer_id", types)
 
 
 def cdc_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,18 +167,13 @@ stock_item_backorder_rate = _report("stock_item_backorder_rate")
 # Sources and checks.
 def validate_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every missing or empty source and every missing required column."""
-    from starmart.sources.extracts import check_sources
-    return check_sources(spark, folder)
+    return EX.check_sources(spark, folder)
 
 
 def _landed(spark: SparkSession, folder: str, extract_no: int = 1, run_id: str = "ingest-1", load_no: int = 1):
-    import datetime as dt
-
-    from starmart.sources.extracts import ingestion_counts, land_tables
-    from starmart.sources.tables import SOURCE_TABLES
     target = new_run_folder(spark, "raw")
-    landed = land_tables(spark, folder, target, SOURCE_TABLES, customers_extract=extract_no)
-    counts = ingestion_counts(spark, folder, landed, run_id, load_no, dt.datetime.now(), customers_extract=extract_no)
+    landed = EX.land_tables(spark, folder, target, TB.SOURCE_TABLES, customers_extract=extract_no)
+    counts = EX.ingestion_counts(spark, folder, landed, run_id, load_no, dt.datetime.now(), customers_extract=extract_no)
     return landed, write_table(counts, f"{target}/_ingestion_log")
 
 
@@ -176,126 +184,107 @@ def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_key_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Critical raw-table checks for an initial load of extract 1."""
-    from starmart.plans.checks import raw_key_checks as suite
     landed, counts = _landed(spark, folder)
-    return suite(landed, counts)
+    return C.raw_key_checks(landed, counts)
 
 
 def raw_business_rule_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Warning-level business-rule checks on the raw sales tables, as of today."""
-    from starmart.plans.checks import raw_business_rule_warnings as suite
-    from starmart.sources.tables import SOURCE_TABLES
-    return suite({t: read_source(spark, folder, t) for t in SOURCE_TABLES})
+    return C.raw_business_rule_warnings({t: read_source(spark, folder, t) for t in TB.SOURCE_TABLES})
 
 
 def dimension_and_history_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Critical dimension checks over the dimensions and the full customer history."""
-    from starmart.plans.checks import dimension_checks
     mart = SalesMart.shared(spark, folder)
     last = _last_extract(spark, folder)
-    return dimension_checks(mart, S.clean_customers(mart.raw("customers"), last))
+    return C.dimension_checks(mart, S.clean_customers(mart.raw("customers"), last))
 
 
 def fact_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciliation of both facts with their source lines."""
-    from starmart.plans.checks import fact_checks as suite
     mart = SalesMart.shared(spark, folder)
-    return suite(mart, mart.order_lines, mart.invoice_lines)
+    return C.fact_checks(mart, mart.order_lines, mart.invoice_lines)
 
 
 def unknown_member_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows pointing at Unknown members, per key."""
-    from starmart.plans.checks import unknown_member_checks as suite
-    return suite(SalesMart.shared(spark, folder))
+    return C.unknown_member_checks(SalesMart.shared(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str, run_id: str = "gate-1") -> DataFrame:
     """The raw ('oltp') stage evaluated by the gate: every check with its status."""
-    from starmart.operators.quality import evaluate, with_status
-    from starmart.plans.checks import raw_business_rule_warnings_parts as warnings
-    from starmart.plans.checks import raw_key_checks_parts as keys
     landed, counts = _landed(spark, folder)
-    return with_status(evaluate([*keys(landed, counts), *warnings(landed)]), run_id)
+    parts = [*C.raw_key_checks_parts(landed, counts), *C.raw_business_rule_warnings_parts(landed)]
+    return Q.with_status(Q.evaluate(parts), run_id)
 
 
 def table_counts_snapshot(spark: SparkSession, folder: str, run_id: str = "snapshot-1",
                           load_no: int = 1) -> DataFrame:
     """Row counts of the warehouse tables built from the folder."""
-    from starmart.plans.checks import table_counts
-    return table_counts(SalesMart.shared(spark, folder), run_id, load_no)
+    return C.table_counts(SalesMart.shared(spark, folder), run_id, load_no)
 
 
 def rerun_stability_check(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the warehouse twice, independently, and checks the second build against the first."""
-    import datetime as dt
-
-    from starmart.operators.quality import rerun_stable
-    from starmart.plans.checks import table_counts
-    first = table_counts(SalesMart(spark, folder), "build-1", 1)
+    first = C.table_counts(SalesMart(spark, folder), "build-1", 1)
     runs = spark.createDataFrame([("build-1", 1, "SUCCESS", dt.datetime(2000, 1, 1))],
                                  "run_id string, load_no int, status string, started_at timestamp_ntz")
-    second = table_counts(SalesMart(spark, folder), "build-2", 1)
-    return rerun_stable(second, runs, first, 1)
+    second = C.table_counts(SalesMart(spark, folder), "build-2", 1)
+    return Q.rerun_stable(second, runs, first, 1)
 
 
 # Loads.
 def initial_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load 1 into a fresh warehouse root; returns every check result of the run."""
-    from starmart.plans.load import initial_load
-    return initial_load(spark, folder, new_run_folder(spark, "warehouse"), "initial-1")
+    return L.initial_load(spark, folder, new_run_folder(spark, "warehouse"), "initial-1")
 
 
 def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load of the last customer extract after an initial load that publishes regardless of its checks."""
-    from starmart.plans.load import incremental_load, initial_load
     root = new_run_folder(spark, "warehouse")
-    initial_load(spark, folder, root, "initial-1", enforce=(), export_reports=False)
-    return incremental_load(spark, folder, root, _last_extract(spark, folder), "incremental-1")
+    L.initial_load(spark, folder, root, "initial-1", enforce=(), export_reports=False)
+    return L.incremental_load(spark, folder, root, _last_extract(spark, folder), "incremental-1")
 
 
 def _published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    from starmart.plans.load import WAREHOUSE_TABLES, Warehouse
-    paths = Warehouse(spark, root).current_paths()
+    paths = L.Warehouse(spark, root).current_paths()
     return {name: spark.read.parquet(paths[name]) for name in WAREHOUSE_TABLES}
 
 
 def replay_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the incremental load of the last extract twice and compares every published table."""
-    from starmart.plans.load import incremental_load, initial_load, same_rows
     root = new_run_folder(spark, "warehouse")
     last = _last_extract(spark, folder)
-    initial_load(spark, folder, root, "initial-1", enforce=(), export_reports=False)
-    incremental_load(spark, folder, root, last, "incremental-1", enforce=(), export_reports=False)
+    L.initial_load(spark, folder, root, "initial-1", enforce=(), export_reports=False)
+    L.incremental_load(spark, folder, root, last, "incremental-1", enforce=(), export_reports=False)
     before = _published(spark, root)
-    incremental_load(spark, folder, root, last, "incremental-2", enforce=(), export_reports=False)
+    L.incremental_load(spark, folder, root, last, "incremental-2", enforce=(), export_reports=False)
     after = _published(spark, root)
-    rows = [(name, before[name].count(), after[name].count(), same_rows(before[name], after[name]))
+    rows = [(name, before[name].count(), after[name].count(), L.same_rows(before[name], after[name]))
             for name in before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, identical boolean")
 
 
 def resume_load_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     """Stops a load after its dimensions, restarts it, and compares with an uninterrupted load."""
-    from starmart.plans.load import LoadStopped, initial_load, same_rows
     clean_root, broken_root = new_run_folder(spark, "warehouse"), new_run_folder(spark, "warehouse")
-    initial_load(spark, folder, clean_root, "initial-1", enforce=(), export_reports=False)
+    L.initial_load(spark, folder, clean_root, "initial-1", enforce=(), export_reports=False)
     try:
-        initial_load(spark, folder, broken_root, "initial-1", enforce=(), export_reports=False,
+        L.initial_load(spark, folder, broken_root, "initial-1", enforce=(), export_reports=False,
                      stop_after="load_dimensions")
     except LoadStopped:
         pass
-    initial_load(spark, folder, broken_root, "initial-1", enforce=(), export_reports=False)
+    L.initial_load(spark, folder, broken_root, "initial-1", enforce=(), export_reports=False)
     a, b = _published(spark, clean_root), _published(spark, broken_root)
-    rows = [(name, same_rows(a[name].drop("loaded_at"), b[name].drop("loaded_at"))) for name in a]
+    rows = [(name, L.same_rows(a[name].drop("loaded_at"), b[name].drop("loaded_at"))) for name in a]
     return spark.createDataFrame(rows, "table_name string, identical boolean")
 
 
 def export_business_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Runs a load that publishes and exports, then counts the data rows of each exported CSV."""
-    from starmart.plans.load import Warehouse, initial_load
     root = new_run_folder(spark, "warehouse")
-    initial_load(spark, folder, root, "initial-1", enforce=())
-    wh = Warehouse(spark, root)
+    L.initial_load(spark, folder, root, "initial-1", enforce=())
+    wh = L.Warehouse(spark, root)
     parts = []
     for name in R.EXPORTED_REPORTS:
         csv = spark.read.option("header", True).csv(f"{wh.run_folder('initial-1')}/reports/{name}")
@@ -309,121 +298,98 @@ def export_business_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_audit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Three runs - a gated initial load, an ungated one and an incremental load - and their audit."""
-    from starmart.plans.load import Warehouse, export_run_evidence, incremental_load, initial_load, run_history
     root = new_run_folder(spark, "warehouse")
-    initial_load(spark, folder, root, "run-1", export_reports=False)
-    initial_load(spark, folder, root, "run-2", enforce=(), export_reports=False)
-    incremental_load(spark, folder, root, _last_extract(spark, folder), "run-3", enforce=(), export_reports=False)
-    wh = Warehouse(spark, root)
+    L.initial_load(spark, folder, root, "run-1", export_reports=False)
+    L.initial_load(spark, folder, root, "run-2", enforce=(), export_reports=False)
+    L.incremental_load(spark, folder, root, _last_extract(spark, folder), "run-3", enforce=(), export_reports=False)
+    wh = L.Warehouse(spark, root)
     for run_id in ("run-1", "run-2", "run-3"):
-        export_run_evidence(wh, run_id)
-    return run_history(wh)
+        L.export_run_evidence(wh, run_id)
+    return L.run_history(wh)
 
 
 def write_partitioned_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the sale fact partitioned by invoice month and reports each written partition."""
-    from starmart.plans.partitioned import write_fact_sale_by_month
     path = f"{new_run_folder(spark, 'fact_sale_by_month')}/fact_sale"
-    return write_fact_sale_by_month(SalesMart.shared(spark, folder).fact_sale, path)
+    return PART.write_fact_sale_by_month(SalesMart.shared(spark, folder).fact_sale, path)
 
 
 # Analyses.
 def backorder_chains(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.analysis import backorder_chains as run
-    return run(read_source(spark, folder, "sales_orders"))
+    return A.backorder_chains(read_source(spark, folder, "sales_orders"))
 
 
 def bill_to_account_rollup(spark: SparkSession, folder: str, extract_no: int | None = None) -> DataFrame:
     """Ultimate paying account of each customer of the last extract (or ``extract_no``)."""
-    from starmart.plans.analysis import bill_to_account_rollup as run
-    return run(S.clean_customers(read_source(spark, folder, "customers"),
+    return A.bill_to_account_rollup(S.clean_customers(read_source(spark, folder, "customers"),
                                  extract_no or _last_extract(spark, folder)))
 
 
 def delivery_lateness_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.analysis import delivery_lateness_by_month as run
     mart = SalesMart.shared(spark, folder)
-    return run(mart.invoices, mart.sales_orders)
+    return A.delivery_lateness_by_month(mart.invoices, mart.sales_orders)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.analysis import customer_cohort_retention as run
-    return run(SalesMart.shared(spark, folder).sales_orders)
+    return A.customer_cohort_retention(SalesMart.shared(spark, folder).sales_orders)
 
 
 def customers_active_across_cutoff(spark: SparkSession, folder: str, cutoff=None, n: int | None = None) -> DataFrame:
     """Customers ordering both before and on or after the cutoff (default 2020-07-01)."""
-    import datetime as dt
-
-    from starmart.plans.analysis import customers_active_across_cutoff as run
-    return run(SalesMart.shared(spark, folder).sales_orders, cutoff or dt.date(2020, 7, 1), n)
+    return A.customers_active_across_cutoff(SalesMart.shared(spark, folder).sales_orders, cutoff or dt.date(2020, 7, 1), n)
 
 
 def inferred_customer_members(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.analysis import inferred_customer_members as run
     mart = SalesMart.shared(spark, folder)
-    return run(mart.sales_orders, mart.invoices, mart.raw("customers"))
+    return A.inferred_customer_members(mart.sales_orders, mart.invoices, mart.raw("customers"))
 
 
 def load_freshness_report(spark: SparkSession, folder: str, load_time=None) -> DataFrame:
     """Freshness of the raw sales tables at ``load_time`` (default: now)."""
-    import datetime as dt
-
-    from starmart.plans.analysis import load_freshness_report as run
     tables = ("sales_orders", "order_lines", "invoices", "invoice_lines", "customers")
-    return run({t: read_source(spark, folder, t) for t in tables}, load_time or dt.datetime.now())
+    return A.load_freshness_report({t: read_source(spark, folder, t) for t in tables}, load_time or dt.datetime.now())
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.analysis import duplicate_key_report as run
-    from starmart.sources.tables import SOURCE_TABLES
-    return run({t: spark.read.parquet(f"{folder.rstrip('/')}/{t}.parquet") for t in SOURCE_TABLES})
+    folder = folder.rstrip("/")
+    return A.duplicate_key_report({t: spark.read.parquet(f"{folder}/{t}.parquet") for t in TB.SOURCE_TABLES})
 
 
 def orphan_key_report(spark: SparkSession, folder: str, extract_no: int | None = None) -> DataFrame:
     """Missing parents of every checked link, customers taken from the last extract."""
-    from starmart.plans.analysis import orphan_key_report as run
-    from starmart.sources.tables import SOURCE_TABLES
-    raw = {t: read_source(spark, folder, t) for t in SOURCE_TABLES}
+    raw = {t: read_source(spark, folder, t) for t in TB.SOURCE_TABLES}
     raw["customers"] = raw["customers"].where(F.col("extract_no") == (extract_no or _last_extract(spark, folder)))
-    return run(raw)
+    return A.orphan_key_report(raw)
 
 
 # Estimates, samples and models.
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.estimates import approx_distinct_customers_by_month as run
-    return run(SalesMart.shared(spark, folder).invoices)
+    return EST.approx_distinct_customers_by_month(SalesMart.shared(spark, folder).invoices)
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.estimates import approx_invoice_value_quantiles as run
     mart = SalesMart.shared(spark, folder)
-    return run(mart.fact_sale, mart.dim_city)
+    return EST.approx_invoice_value_quantiles(mart.fact_sale, mart.dim_city)
 
 
 def approx_top_items_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.estimates import approx_top_items_by_quantity as run
-    return run(SalesMart.shared(spark, folder).order_lines)
+    return EST.approx_top_items_by_quantity(SalesMart.shared(spark, folder).order_lines)
 
 
 def stratified_order_sample(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
-    from starmart.plans.estimates import stratified_order_sample as run
-    return run(SalesMart.shared(spark, folder).sales_orders, n, seed)
+    return EST.stratified_order_sample(SalesMart.shared(spark, folder).sales_orders, n, seed)
 
 
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.models import customer_rfm_segments as run
     mart = SalesMart.shared(spark, folder)
-    return run(mart.invoices, mart.invoice_lines, mart.raw("customers"))
+    return MOD.customer_rfm_segments(mart.invoices, mart.invoice_lines, mart.raw("customers"))
 
 
 def backorder_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Trains on past picked lines and returns the short-pick risk of every line not yet picked."""
-    from starmart.plans.models import backorder_risk_model as fit
-    from starmart.plans.models import score_open_lines
     mart = SalesMart.shared(spark, folder)
-    model, history, _ = fit(mart.order_lines, mart.sales_orders)
-    return score_open_lines(model, mart.order_lines, mart.sales_orders, history)
+    model, history, _ = MOD.backorder_risk_model(mart.order_lines, mart.sales_orders)
+    return MOD.score_open_lines(model, mart.order_lines, mart.sales_orders, history)
 
 
 # Streams and incremental merges.
@@ -433,44 +399,39 @@ def _mart_tables(mart: SalesMart) -> dict[str, DataFrame]:
 
 
 def _stream_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    from starmart.streaming.sales import read_stream
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    return read_stream(spark, folder, schema, pattern=f"{table}.parquet")
+    return ST.read_stream(spark, folder, schema, pattern=f"{table}.parquet")
 
 
 def stream_latest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the order lines and keeps the latest version of each line."""
-    from starmart.streaming.sales import latest_order_lines, read_table
     run = new_run_folder(spark, "latest_order_lines")
-    latest_order_lines(_stream_of(spark, folder, "order_lines"), f"{run}/sink", f"{run}/checkpoint")
-    return read_table(spark, f"{run}/sink")
+    ST.latest_order_lines(_stream_of(spark, folder, "order_lines"), f"{run}/sink", f"{run}/checkpoint")
+    return ST.read_table(spark, f"{run}/sink")
 
 
 def stream_fact_sale_from_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the invoice lines into the sale fact, once per line."""
-    from starmart.streaming.sales import fact_sale_stream, read_fact_batches
     run = new_run_folder(spark, "fact_sale_stream")
     mart = SalesMart.shared(spark, folder)
-    fact_sale_stream(_stream_of(spark, folder, "invoice_lines"), _mart_tables(mart), f"{run}/sink",
+    ST.fact_sale_stream(_stream_of(spark, folder, "invoice_lines"), _mart_tables(mart), f"{run}/sink",
                      f"{run}/checkpoint")
-    return read_fact_batches(spark, f"{run}/sink")
+    return ST.read_fact_batches(spark, f"{run}/sink")
 
 
 def stream_hourly_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly order-line activity by event time from the order-line stream."""
-    from starmart.streaming.sales import hourly_order_intake, read_table
     run = new_run_folder(spark, "hourly_intake")
-    hourly_order_intake(_stream_of(spark, folder, "order_lines"), f"{run}/sink", f"{run}/checkpoint")
-    return read_table(spark, f"{run}/sink").drop("_batch").orderBy("window_start")
+    ST.hourly_order_intake(_stream_of(spark, folder, "order_lines"), f"{run}/sink", f"{run}/checkpoint")
+    return ST.read_table(spark, f"{run}/sink").drop("_batch").orderBy("window_start")
 
 
 def stream_daily_sales_by_territory(spark: SparkSession, folder: str) -> DataFrame:
     """Daily net sales per sales territory from the invoice-line stream."""
-    from starmart.streaming.sales import daily_sales_by_territory, read_table
     run = new_run_folder(spark, "daily_territory")
-    daily_sales_by_territory(_stream_of(spark, folder, "invoice_lines"), _mart_tables(SalesMart.shared(spark, folder)),
+    ST.daily_sales_by_territory(_stream_of(spark, folder, "invoice_lines"), _mart_tables(SalesMart.shared(spark, folder)),
                              f"{run}/sink", f"{run}/checkpoint")
-    out = read_table(spark, f"{run}/sink")
+    out = ST.read_table(spark, f"{run}/sink")
     return out.select("invoice_date", "sales_territory", F.col("lines").cast("bigint"),
                       F.col("sales_excluding_tax").cast("decimal(28,2)"), F.col("profit").cast("decimal(28,2)")) \
               .orderBy("invoice_date", "sales_territory")
@@ -478,24 +439,22 @@ def stream_daily_sales_by_territory(spark: SparkSession, folder: str) -> DataFra
 
 def merge_invoice_lines_into_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the invoice lines and merges each micro-batch into the sale fact by line id."""
-    from starmart.streaming.merges import fact_sale_view, merge_invoice_lines
     run = new_run_folder(spark, "merge_fact_sale")
     tables = _mart_tables(SalesMart.shared(spark, folder))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_invoice_lines(batch, tables, f"{run}/fact_sale")
+        MG.merge_invoice_lines(batch, tables, f"{run}/fact_sale")
 
     q = _stream_of(spark, folder, "invoice_lines").writeStream.foreachBatch(each) \
         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
     q.awaitTermination()
-    return fact_sale_view(spark, f"{run}/fact_sale")
+    return MG.fact_sale_view(spark, f"{run}/fact_sale")
 
 
 def merge_order_lines_into_fact_order(spark: SparkSession, folder: str) -> DataFrame:
     """Merges the order lines, then the invoice lines, into the order fact as two arrivals."""
-    from starmart.streaming.merges import fact_order_view, merge_order_lines
     run = new_run_folder(spark, "merge_fact_order")
     tables = _mart_tables(SalesMart.shared(spark, folder))
-    merge_order_lines(read_source(spark, folder, "order_lines"), None, tables, run, 0)
-    merge_order_lines(None, read_source(spark, folder, "invoice_lines"), tables, run, 1)
-    return fact_order_view(spark, run)
+    MG.merge_order_lines(read_source(spark, folder, "order_lines"), None, tables, run, 0)
+    MG.merge_order_lines(None, read_source(spark, folder, "invoice_lines"), tables, run, 1)
+    return MG.fact_order_view(spark, run)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.clean import boolean, conform, fill_defaults, text
+from starmart.functions.clean import conform, fill_defaults
 from starmart.operators.keys import add_unknown_member, assign_keys
 from starmart.operators.scd import ScdSpec, change_hash, history_from_snapshots, scd_merge
 from starmart.plans.staging import clean_customers, codes
