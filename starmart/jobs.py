@@ -248,7 +248,7 @@ def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     paths = L.Warehouse(spark, root).current_paths()
-    return {name: spark.read.parquet(paths[name]) for name in WAREHOUSE_TABLES}
+    return {name: spark.read.parquet(paths[name]) for name in L.WAREHOUSE_TABLES}
 
 
 def replay_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,8 +271,8 @@ def resume_load_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     L.initial_load(spark, folder, clean_root, "initial-1", enforce=(), export_reports=False)
     try:
         L.initial_load(spark, folder, broken_root, "initial-1", enforce=(), export_reports=False,
-                     stop_after="load_dimensions")
-    except LoadStopped:
+                       stop_after="load_dimensions")
+    except L.LoadStopped:
         pass
     L.initial_load(spark, folder, broken_root, "initial-1", enforce=(), export_reports=False)
     a, b = _published(spark, clean_root), _published(spark, broken_root)
