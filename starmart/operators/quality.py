@@ -59,6 +59,38 @@ def unique(df: DataFrame, key: str | Sequence[str], table: str, stage: str, name
     return _row(dup.agg(F.count(F.lit(1)).alias("n")), stage, name, table, severity, F.col("n"))
 
 
+def in_range(name: str, column: str, low=None, high=None, low_inclusive: bool = False, null_fails: bool = True,
+             severity: str = WARNING) -> RowCheck:
+    """Rows whose value is at or below ``low`` (or below it when ``low_inclusive``) or above ``high``.
+
+    With ``null_fails`` a null value fails too; otherwise it passes.
+    """
+    c = F.col(column)
+    bad = F.lit(False)
+    if low is not None:
+        bad = bad | ((c < F.lit(low)) if low_inclusive else (c <= F.lit(low)))
+    if high is not None:
+        bad = bad | (c > F.lit(high))
+    return RowCheck(name, (c.isNull() | bad) if null_fails else bad, severity)
+
+
+def formula_holds(name: str, left: Column, right: Column, tolerance: float = 0.0,
+                  severity: str = WARNING) -> RowCheck:
+    """Rows where ``left`` differs from ``right`` by more than ``tolerance``; a null term passes."""
+    return RowCheck(name, F.abs(left - right) > F.lit(tolerance), severity)
+
+
+def date_valid(name: str, column: str, earliest, as_of: Column, severity: str = WARNING) -> RowCheck:
+    """Rows whose date is null, before ``earliest`` or after ``as_of``."""
+    c = F.col(column)
+    return RowCheck(name, c.isNull() | (c < F.lit(str(earliest)).cast("date")) | (c > as_of), severity)
+
+
+def dates_ordered(name: str, earlier: str, later: str, severity: str = WARNING) -> RowCheck:
+    """Rows whose ``later`` date comes before their ``earlier`` date; a null passes."""
+    return RowCheck(name, F.col(later) < F.col(earlier), severity)
+
+
 def key_checks(df: DataFrame, key: str, table: str, stage: str, severity: str = CRITICAL) -> DataFrame:
     """``pk_not_null`` (rows with a null key) and ``pk_unique`` (key values held by more than one
     row, nulls forming one group) from a single aggregation over the key."""
