@@ -56,14 +56,18 @@ def approx_top_items_by_quantity(order_lines: DataFrame, min_share: float = 0.01
     return out.select("stock_item_id", "est_quantity", "share").orderBy(F.col("est_quantity").desc(), "stock_item_id")
 
 
-def stratified_order_sample(orders: DataFrame, n: int = 100, seed: int = 42, buckets: int = 64) -> DataFrame:
+def stratified_order_sample(orders: DataFrame, n: int = 100, seed: int = 42, buckets: int | None = None) -> DataFrame:
     """Exactly min(n, stratum size) orders drawn uniformly per fiscal year of the order date.
 
     Each order gets a pseudo-random key from the seed and its id, and a stratum keeps its
     n smallest keys.  That is done in two rounds - n per (stratum, bucket), then n per
     stratum among those candidates - so no stratum is ever gathered into one task.  The
-    same seed on the same input draws the same sample.
+    number of buckets follows the shuffle parallelism (4 per shuffle partition, at least
+    64), so a bucket's share of a stratum shrinks as the cluster grows.  The same seed on
+    the same input draws the same sample.
     """
+    if buckets is None:
+        buckets = max(64, 4 * int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     o = orders.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"]).select(
         "order_id", fiscal_year_label(F.col("order_date")).alias("fiscal_year_label"), "customer_id", "order_date")
     keyed = o.withColumn("_r", F.xxhash64(F.lit(seed), F.col("order_id"))) \
