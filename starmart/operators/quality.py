@@ -114,6 +114,42 @@ def foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str, tabl
                 F.col("n"))
 
 
+def orphan_references(links: Sequence[tuple[DataFrame, str, DataFrame, str, str]]) -> DataFrame:
+    """Every child id with no parent, per link, with the number of child rows using it.
+
+    ``links`` holds ``(child, column, parent, key, table)``.  All links are checked in one
+    job: child ids are counted per (link, id) map-side first, so a hot id costs one row,
+    then one anti join against the parent keys of every link.  Returns
+    ``(child_table, child_column, missing_id, child_rows)``.
+    """
+    refs, keys = [], []
+    for i, (child, column, parent, key, table) in enumerate(links):
+        refs.append(child.where(F.col(column).isNotNull()).select(
+            F.lit(i).alias("_link"), F.col(column).cast("bigint").alias("_id")))
+        keys.append(parent.where(F.col(key).isNotNull()).select(
+            F.lit(i).alias("_link"), F.col(key).cast("bigint").alias("_id")))
+    used = union_all(refs).groupBy("_link", "_id").agg(F.count(F.lit(1)).alias("child_rows"))
+    missing = used.join(union_all(keys).distinct(), ["_link", "_id"], "left_anti")
+    names = links[0][0].sparkSession.createDataFrame(
+        [(i, table, column) for i, (_, column, _, _, table) in enumerate(links)],
+        "_link int, child_table string, child_column string")
+    return missing.join(F.broadcast(names), "_link").select(
+        "child_table", "child_column", F.col("_id").alias("missing_id"), F.col("child_rows").cast("bigint"))
+
+
+def foreign_keys(links: Sequence[tuple[DataFrame, str, DataFrame, str, str]], stage: str,
+                 severity: str = CRITICAL) -> DataFrame:
+    """``fk_<column>`` rows for many links at once: child rows whose non-null id has no parent."""
+    orphans = orphan_references(links).groupBy("child_table", "child_column").agg(
+        F.sum("child_rows").alias("_n"))
+    names = links[0][0].sparkSession.createDataFrame(
+        [(table, column) for (_, column, _, _, table) in links], "child_table string, child_column string")
+    counted = names.join(F.broadcast(orphans), ["child_table", "child_column"], "left")
+    return counted.select(F.lit(stage).alias("stage"), F.concat(F.lit("fk_"), F.col("child_column")).alias("check_name"),
+                          F.col("child_table").alias("table_name"), F.lit(severity).alias("severity"),
+                          F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("failed_rows"))
+
+
 def counts_match(a: DataFrame, b: DataFrame, table: str, stage: str, name: str,
                  severity: str = CRITICAL) -> DataFrame:
     """Absolute difference of two row counts."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.ratios import percent
 from starmart.operators.graph import END, LOOP, resolve_chains, walk_until_revisit
+from starmart.operators.quality import orphan_references
 from starmart.plans.checks import LINKS, parent_table
 
 
@@ -154,17 +155,5 @@ def _duplicates(df: DataFrame, table, key: str, extra: list[str] | None = None)
 
 def orphan_key_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """For each checked link: every missing parent id and how many child rows use it."""
-    parts = []
-    for child, column, parent, key in LINKS:
-        keys = parent_table(raw, parent).select(F.col(key).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-        orphans = raw[child].select(F.col(column).cast("bigint").alias("missing_id")) \
-                            .where(F.col("missing_id").isNotNull()) \
-                            .join(keys, F.col("missing_id") == F.col("_p"), "left_anti")
-        parts.append(orphans.groupBy("missing_id").agg(F.count(F.lit(1)).cast("bigint").alias("child_rows"))
-                     .select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "missing_id",
-                             "child_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("child_table", "child_column", "missing_id")
-
+    links = [(raw[child], column, parent_table(raw, parent), key, child) for child, column, parent, key in LINKS]
+    return orphan_references(links).orderBy("child_table", "child_column", "missing_id")

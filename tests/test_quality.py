@@ -53,3 +53,14 @@ def test_rerun_stability(spark):
     row = Q.rerun_stable(now, runs, counts, 1).first()
     assert row["check_name"] == "rerun_row_counts_stable_vs_r1" and row["failed_rows"] == 1
     assert Q.rerun_stable(now, runs, counts, 3).count() == 0
+
+
+def test_all_links_in_one_job_count_orphan_rows_and_keep_clean_links(spark):
+    child = spark.createDataFrame([(1, 7), (9, 7), (9, None), (None, 8)], "p bigint, q bigint")
+    parent = spark.createDataFrame([(1,), (None,)], "id bigint")
+    other = spark.createDataFrame([(7,), (8,)], "id bigint")
+    links = [(child, "p", parent, "id", "c"), (child, "q", other, "id", "c")]
+    got = {r["check_name"]: r["failed_rows"] for r in Q.foreign_keys(links, "s").collect()}
+    assert got == {"fk_p": 2, "fk_q": 0}
+    detail = [tuple(r) for r in Q.orphan_references(links).collect()]
+    assert detail == [("c", "p", 9, 2)]
