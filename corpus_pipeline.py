@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from starmart.llm import bpe
 from starmart.llm.exact import exact_duplicates
-from starmart.llm.jobs import SOURCE_WEIGHTS, tokenizer_ranks
+from starmart.llm.jobs import SOURCE_WEIGHTS, sized_documents, tokenizer_ranks
 from starmart.llm.minhash import near_duplicates
-from starmart.llm.mixing import mixed, n_words
+from starmart.llm.mixing import mixed
 from starmart.llm.quality import judged
 from starmart.sources.sinks import materialize
 
 
 def _standing(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that ``verdicts`` (doc_id, kept) keep, one row of each id."""
-    kept = verdicts.where("kept and doc_id is not null").select(F.col("doc_id").alias("standing")).distinct()
-    rows = docs.join(kept, F.col("doc_id") == F.col("standing"), "left_semi")
-    return rows
+    """The documents whose ids ``verdicts`` (doc_id, kept) keep.
+
+    Documents without an id can't be named by a verdict and go.
+    """
+    kept = verdicts.where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,10 +45,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the numbers that bring their sources to the target weights."""
-    sized = docs.select(F.struct("*").alias("row"), "source", n_words("text").alias("size"), F.xxhash64("doc_id").alias("key"))
-    taken = mixed(sized, SOURCE_WEIGHTS).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    """Documents in the numbers that bring their sources to the target weights.
+
+    Rows that repeat an id are taken equally often.
+    """
+    copies = (mixed(sized_documents(docs).dropDuplicates(["doc_id"]), SOURCE_WEIGHTS).where("copies > 0")
+              .select(F.col("doc_id").alias("taken"), F.col("copies").cast("int").alias("copies")))
+    return (docs.select(F.struct("*").alias("row"), "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("taken")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from starmart.llm.quality import judged
 from starmart.llm.sharding import sharded
 from starmart.llm.toxicity import toxicity
 from starmart.llm.warc import archived
+from starmart.sources.sinks import materialize
 
 SHARDS = 8
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -83,10 +84,14 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def sized_documents(docs: DataFrame) -> DataFrame:
+    """Ids, sources and word counts, stored so that the texts are read once."""
+    return materialize(docs.select("doc_id", "source", n_words("text").alias("size"), F.xxhash64("doc_id").alias("key")), "sizes")
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix takes whose sources weigh 5, 2, 1 and so on."""
-    sized = _documents(spark, folder).select("doc_id", "source", n_words("text").alias("size"), F.xxhash64("doc_id").alias("key"))
-    return mixed(sized, SOURCE_WEIGHTS).select(
+    return mixed(sized_documents(_documents(spark, folder)), SOURCE_WEIGHTS).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
