@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -20,103 +20,92 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class RankQueue:
-    """Positions waiting to be merged, by rank.
+class Encoder(dict):
+    """Pre-tokens and their ids (as little-endian 32-bit numbers), found when first asked for.
 
-    Each rank has a bucket of positions.  A bitmap marks the ranks whose buckets hold any, and a
-    second one the words of the first that aren't zero, so the next rank is two searches for a
-    lowest set bit, however many positions wait.
+    Parts of a pre-token wait to be merged in a queue of ranks.  Each rank has a bucket of
+    positions; a bitmap marks the ranks whose buckets hold any, and a second one the words of the
+    first that aren't zero.  So the next rank is two searches for a lowest set bit, however long
+    the pre-token.
     """
 
-    WORD = 256
-
-    def __init__(self, ranks: int):
-        self.words = [0] * (ranks // self.WORD + 1)
-        self.summary = 0
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            word = rank // self.WORD
-            self.words[word] |= 1 << rank % self.WORD
-            self.summary |= 1 << word
-        else:
-            heapq.heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int] | None:
-        """The lowest rank and its leftmost position."""
-        if not self.summary:
-            return None
-        word = (self.summary & -self.summary).bit_length() - 1
-        bits = self.words[word]
-        rank = word * self.WORD + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
-                self.summary &= self.summary - 1
-        return rank, position
-
-
-class Encoder(dict):
-    """Pre-tokens and their ids (as little-endian 32-bit numbers), found when first asked for."""
-
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values()) + 1)
+        self.words = [0] * (max(ranks.values()) // 256 + 1)
         self.split = regex.compile(SPLIT).findall
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token: the lowest rank is merged first, the leftmost of equals."""
-        ranks, queue = self.ranks, self.queue
-        if piece in ranks:
-            return [ranks[piece]]
-        end = len(piece)
+        if piece in self.ranks:
+            return [self.ranks[piece]]
+        rank_of, words, end = self.ranks.get, self.words, len(piece)
         after = list(range(1, end + 1))      # where the part that begins here ends
-        before = list(range(-1, end - 1))    # where the part before begins
-        for i in range(end - 1):
-            if (rank := ranks.get(piece[i:i + 2])) is not None:
-                queue.push(rank, i)
-        while (best := queue.pop()) is not None:
-            rank, at = best
+        before = list(range(-1, end))        # where the part before begins
+        buckets: dict[int, list[int]] = {}
+        summary = 0
+        for at in range(end - 1):
+            rank = rank_of(piece[at:at + 2])
+            if rank in buckets:
+                buckets[rank].append(at)
+            elif rank is not None:
+                buckets[rank] = [at]
+                words[rank >> 8] |= 1 << (rank & 255)
+                summary |= 1 << (rank >> 8)
+        while summary:
+            word = (summary & -summary).bit_length() - 1
+            bits = words[word]
+            best = (word << 8) + (bits & -bits).bit_length() - 1
+            bucket = buckets[best]
+            at = heapq.heappop(bucket)
+            if not bucket:
+                del buckets[best]
+                bits = words[word] = bits & (bits - 1)
+                if not bits:
+                    summary &= summary - 1
             middle = after[at]
             # A stale entry names a part that is gone or has grown since.
-            if middle <= at or middle >= end or ranks.get(piece[at:after[middle]]) != rank:
+            if middle <= at or middle >= end or rank_of(piece[at:after[middle]]) != best:
                 continue
             stop = after[at] = after[middle]
             after[middle] = 0
-            if stop < end:
-                before[stop] = at
-                if (new := ranks.get(piece[at:after[stop]])) is not None:
-                    queue.push(new, at)
-            if at:
-                left = before[at]
-                if (new := ranks.get(piece[left:stop])) is not None:
-                    queue.push(new, left)
+            before[stop] = at
+            left = before[at]
+            for start, close in ((left, stop), (at, after[stop] if stop < end else 0)):
+                if start >= 0 and close and (rank := rank_of(piece[start:close])) is not None:
+                    if rank in buckets:
+                        heapq.heappush(buckets[rank], start)
+                    else:
+                        buckets[rank] = [start]
+                        words[rank >> 8] |= 1 << (rank & 255)
+                        summary |= 1 << (rank >> 8)
         ids, at = [], 0
         while at < end:
-            ids.append(ranks[piece[at:after[at]]])
+            ids.append(self.ranks[piece[at:after[at]]])
             at = after[at]
         return ids
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.merge(piece.encode()), "<i4").tobytes()
+        ids = self.older.get(piece) or np.array(self.merge(piece.encode()), "<i4").tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         ids = np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), "<i4")
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED:  # what was used since the last time stays at hand
+            self.older = dict(self)
             self.clear()
         return ids
 
 
+def id_lists(column: pa.ListArray) -> list[list[int]]:
+    """The lists of a column of numbers; null is empty."""
+    ends, ids = column.offsets.to_numpy(), column.values.to_numpy()
+    return [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
+
+
 def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and token ``ids`` of every text, whole; null and empty texts have none.
 
@@ -147,7 +136,7 @@ def decoded(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [b"".join(map(piece, ids)) for ids in part.column(1).to_pylist()]
+                texts = [b"".join(map(piece, ids)) for ids in id_lists(part.column(1))]
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.binary())],
                                       names=["doc_id", "ids", "bytes"])
 
