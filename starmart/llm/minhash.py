@@ -9,7 +9,8 @@ document's sketch is its k smallest hashes, a uniform sample of the set.  Steps:
 3. The union sketch of a pair (the k smallest hashes of both) estimates its similarity and drops
    pairs far below the threshold; exact sets confirm the rest.
 4. Nodes that those links leave apart are compared again: all members of short lists, and where
-   a node lives mostly in long lists, by an exact search over its full set (see ``_family_pairs``).
+   a node lives mostly in long lists, by an exact search over its full set: first with the likely
+   originals, then with every node that is still apart and may be similar.
 
 Only a link whose two sketches disagree by far more than chance allows (five standard
 deviations) could be missed.
@@ -119,13 +120,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return map_batches(both, "u long, v long", pa.schema([("u", pa.int64()), ("v", pa.int64())]), rows)
 
 
-def _family_pairs(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs across components that may be linked, found from full sets.
+def _family_prefixes(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest shingles of each node in ``members`` (node): node, n, central, at and h.
 
-    ``members``: node, root.  Shingles are ordered from rare to common.  Two sets that reach the
-    threshold must share one among the first few of both, early enough that what follows can
-    still make up the needed overlap; copies that drifted apart start with shingles of their own
-    and meet nobody.
+    Shingles are ordered from rare to common, and ``at`` is a shingle's place in its set.  Sets
+    that reach the threshold share one of those listed here.  ``central`` is high for nodes whose
+    shingles many others have: the likely originals of the copies.
     """
     t = percent / 100
     sets = _full_sets(docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
@@ -141,14 +141,29 @@ def _family_pairs(members: DataFrame, docs: DataFrame, width: int, percent: int)
         [("node", pa.int64()), ("h", pa.int64()), ("n", pa.int64())]), tokens, 100), "tokens")
     often = each.groupBy("h").agg(F.count("*").alias("times"))
     ordered = (each.join(often, "h").groupBy("node", "n")
-               .agg(F.sort_array(F.collect_list(F.struct("times", "h"))).alias("all")))
+               .agg(F.sort_array(F.collect_list(F.struct("times", "h"))).alias("all"), F.avg(F.log2("times")).alias("central")))
     reach = F.col("n") - F.ceil(F.col("n") * t - 1e-9) + 1
-    first = materialize(
-        ordered.select("node", "n", F.posexplode(F.slice("all", F.lit(1), reach.cast("int"))).alias("at", "one"))
-        .where("one.times > 1").select("node", "n", "at", F.col("one.h").alias("h"))
-        .join(members.select("node", "root"), "node"), "prefixes")
-    a = first.select("h", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "at", "root")))
-    b = first.select("h", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "root")))
+    return materialize(
+        ordered.select("node", "n", "central", F.posexplode(F.slice("all", F.lit(1), reach.cast("int"))).alias("at", "one"))
+        .where("one.times > 1").select("node", "n", "central", "at", F.col("one.h").alias("h")), "prefixes")
+
+
+def _central_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Each node with the most central one of every list that it is in, if they are still apart."""
+    pivots = (prefixes.groupBy("h").agg(F.max(F.struct("central", (-F.col("node")).alias("id"), "n", "root")).alias("p"))
+              .select("h", (-F.col("p.id")).alias("v"), F.col("p.n").alias("n_v"), F.col("p.root").alias("root_v")))
+    return (prefixes.join(pivots, "h").where("root <> root_v").where(_close_sizes(F.col("n"), F.col("n_v"), percent))
+            .select(F.col("node").alias("u"), "v").distinct())
+
+
+def _family_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """All pairs across components whose full sets may reach the threshold.
+
+    They share a shingle early enough that what follows can still make up the needed overlap;
+    copies that drifted apart start with shingles of their own and meet nobody.
+    """
+    t = percent / 100
+    a, b = (prefixes.select("h", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "at", "root"))) for s in "ab")
     needed = (F.col("n_a") + F.col("n_b")) * (t / (1 + t)) - 1e-6
     rest = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     return (a.join(b, "h").where("root_a <> root_b")
@@ -214,10 +229,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     least = max(1, math.floor(p * INDEXED - 6 * math.sqrt(p * (1 - p) * INDEXED)))
     crowded = (apart.where(F.col("times") > SHORT_LIST).groupBy("node", "root", "n").agg(F.count("*").alias("long"))
                .where(F.col("long") >= F.least(F.lit(least), F.ceil(F.col("n") * p))))
-    families = materialize(crowded.select("node", "root"), "families")
+    families = materialize(crowded.select("node"), "families")
+    prefixes = _family_prefixes(families, docs, width, percent)
     more = _likely(pairs, nodes, percent).select("u", "v").unionByName(
-        _family_pairs(families, docs, width, percent)).distinct()
+        _central_pairs(prefixes.join(labelled, "node"), percent)).distinct()
     labelled = materialize(_relabel(labelled, _confirmed(more, docs, width, percent)), "groups")
+    rest = _family_pairs(prefixes.join(labelled, "node"), percent)
+    labelled = materialize(_relabel(labelled, _confirmed(rest, docs, width, percent)), "groups")
 
     names = labelled.groupBy("root").agg(F.min("node").alias("component_id"))
     groups = (sets.join(labelled.join(names, "root").select("node", "component_id"), "node")
