@@ -399,8 +399,9 @@ def _mart_tables(mart: SalesMart) -> dict[str, DataFrame]:
 
 
 def _stream_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    return ST.read_stream(spark, folder, schema, pattern=f"{table}.parquet")
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    # As a pattern, the path may name one file as well as a folder of part files.
+    return ST.read_stream(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema)
 
 
 def stream_latest_order_lines(spark: SparkSession, folder: str) -> DataFrame:

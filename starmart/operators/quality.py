@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import key_to_date
+
 CRITICAL, WARNING, INFO = "CRITICAL", "WARNING", "INFO"
 CHECK_COLUMNS = ("stage", "check_name", "table_name", "severity", "failed_rows")
 
@@ -220,21 +222,32 @@ def scd_no_gaps(dim: DataFrame, key: str, start: str, end: str, table: str, stag
 
 def version_valid_on_date(fact: DataFrame, key: str, date_key: str, dim: DataFrame, dim_key: str, start: str,
                           end: str, table: str, stage: str, name: str) -> DataFrame:
-    """Fact rows (Unknown excluded) whose date lies outside their version's range."""
+    """Fact rows (Unknown excluded) whose date lies outside their version's range; rows without a date pass."""
     versions = dim.select(F.col(dim_key).alias("_v_key"), F.col(start).alias("_v_s"), F.col(end).alias("_v_e"))
-    f = fact.where(F.col(key) != -1).select(F.col(key).alias("_v_key"),
-                                            F.to_date(F.col(date_key).cast("string"), "yyyyMMdd").alias("_d"))
+    f = fact.where(F.col(key) != -1).select(F.col(key).alias("_v_key"), key_to_date(F.col(date_key)).alias("_d"))
     joined = f.join(versions, "_v_key")
-    outside = ~F.coalesce(F.col("_d").between(F.col("_v_s"), F.col("_v_e")), F.lit(False))
+    outside = ~F.coalesce(F.col("_d").between(F.col("_v_s"), F.col("_v_e")), F.col("_d").isNull())
     return _row(joined.agg(F.count_if(outside).alias("n")), stage, name, table, CRITICAL, F.col("n"))
 
 
+CHECK_COLUMNS = ("stage", "check_name", "table_name", "severity", "failed_rows")
+
+
+def status():
+    """INFO for informational checks, PASS at 0 failed rows, FAIL if critical, else WARN."""
+    return F.when(F.col("severity") == INFO, "INFO").when(F.col("failed_rows") == 0, "PASS") \
+            .when(F.col("severity") == CRITICAL, "FAIL").otherwise("WARN")
+
+
+def judged(results: DataFrame) -> DataFrame:
+    """Check rows with their status."""
+    return results.select("stage", "check_name", "table_name", "severity", status().alias("status"),
+                          F.col("failed_rows").cast("bigint"))
+
+
 def with_status(results: DataFrame, run_id: str) -> DataFrame:
-    """Adds the status: INFO for informational checks, PASS at 0, FAIL if critical, else WARN."""
-    status = F.when(F.col("severity") == INFO, "INFO").when(F.col("failed_rows") == 0, "PASS") \
-              .when(F.col("severity") == CRITICAL, "FAIL").otherwise("WARN")
-    return results.select(F.lit(run_id).alias("run_id"), "stage", "check_name", "table_name", "severity",
-                          status.alias("status"), F.col("failed_rows").cast("bigint"))
+    """Check rows of one run with their status."""
+    return judged(results).select(F.lit(run_id).alias("run_id"), "*")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -252,10 +265,10 @@ def evaluate(parts: Sequence[DataFrame], workers: int = 8) -> DataFrame:
     driver.
     """
     from starmart.sources.sinks import run_concurrently
-    results = run_concurrently({i: (lambda p=p: p.collect()) for i, p in enumerate(parts)}, workers)
+    results = run_concurrently({i: (lambda p=p: p.select(*CHECK_COLUMNS).collect()) for i, p in enumerate(parts)}, workers)
     rows = [tuple(r) for i in range(len(parts)) for r in results[i]]
     schema = "stage string, check_name string, table_name string, severity string, failed_rows bigint"
-    return parts[0].sparkSession.createDataFrame(rows, schema)
+    return judged(parts[0].sparkSession.createDataFrame(rows, schema))
 
 
 def gate_failed(gated: DataFrame) -> bool:
@@ -286,9 +299,9 @@ def rerun_stable(current: DataFrame, history_runs: DataFrame, history_counts: Da
     both = cur.join(prev_counts, "table_name")
     per_run = prev.join(both.groupBy("_prev_run").agg(F.count_if(F.col("_cur") != F.col("_prev")).alias("n")),
                         F.col("run_id") == F.col("_prev_run"), "left")
-    return per_run.select(
+    return judged(per_run.select(
         F.lit(stage).alias("stage"), F.concat(F.lit("rerun_row_counts_stable_vs_"), F.col("run_id")).alias("check_name"),
         F.lit("all").alias("table_name"), F.lit(CRITICAL).alias("severity"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failed_rows"))
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failed_rows")))
 
 

@@ -95,10 +95,8 @@ def inferred_customer_members(orders: DataFrame, invoices: DataFrame, customers:
     """Customer ids named by orders or invoices that no customer extract holds."""
     refs = orders.select(F.col("customer_id"), F.col("order_date").alias("d"), F.lit(1).alias("o"),
                          F.lit(0).alias("i")) \
-        .unionByName(invoices.select(F.col("customer_id"), F.col("invoice_date").alias("d"), F.lit(0).alias("o"),
-                                     F.lit(1).alias("i"))) \
-        .unionByName(invoices.select(F.col("bill_to_customer_id").alias("customer_id"), F.col("invoice_date").alias("d"),
-                                     F.lit(0).alias("o"), F.lit(1).alias("i")))
+        .unionByName(invoices.select(F.explode(F.array_distinct(F.array("customer_id", "bill_to_customer_id"))).alias("customer_id"),
+                                     F.col("invoice_date").alias("d"), F.lit(0).alias("o"), F.lit(1).alias("i")))
     known = customers.select(F.col("customer_id").cast("bigint").alias("customer_id")).distinct()
     unknown = refs.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
     return unknown.groupBy("customer_id").agg(
@@ -122,6 +120,9 @@ def load_freshness_report(raw: Mapping[str, DataFrame], load_time: dt.datetime)
     return out.withColumn("lag_minutes", F.floor(seconds / F.lit(60_000_000)).cast("bigint"))
 
 
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def duplicate_key_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every non-null key value held by more than one raw row, with the number of distinct row contents."""
     keyed = [("sales_orders", "order_id"), ("order_lines", "order_line_id"), ("invoices", "invoice_id"),
@@ -146,7 +147,8 @@ def _duplicates(df: DataFrame, table, key: str, extra: list[str] | None = None)
     so nulls compare equal to nulls."""
     groups = df.where(F.col(key).isNotNull()).select(table.alias("table_name"), F.col(key).cast("bigint").alias("key_value"),
                                                      F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                                                               {"ignoreNullFields": "false"}).alias("_row"))
+                                                               {"ignoreNullFields": "false", "timestampFormat": MICROS,
+                                                                "timestampNTZFormat": MICROS}).alias("_row"))
     g = groups.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("rows"),
                                                       F.count_distinct("_row").alias("distinct_rows"))
     return g.where(F.col("rows") > 1).select("table_name", "key_value", F.col("rows").cast("bigint"),

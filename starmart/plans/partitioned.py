@@ -20,7 +20,8 @@ def invoice_month(date_key: str = "invoice_date_key"):
 def write_fact_sale_by_month(fact_sale: DataFrame, path: str) -> DataFrame:
     """Writes the fact partitioned by invoice month; returns rows and gross sales per written month."""
     out = fact_sale.withColumn("invoice_month", invoice_month())
-    out.repartition("invoice_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    # Rebalancing splits a large month over several tasks and keeps small ones together.
+    out.hint("rebalance", "invoice_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
        .partitionBy("invoice_month").parquet(path)
     stored = fact_sale.sparkSession.read.parquet(path)
     written = out.select("invoice_month").distinct()

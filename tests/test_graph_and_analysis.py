@@ -85,3 +85,21 @@ def test_duplicate_keys_tell_copies_from_conflicts(spark):
     got = {(r["table_name"], r["key_value"]): (r["rows"], r["distinct_rows"])
            for r in A.duplicate_key_report({**empty, "order_lines": lines}).collect()}
     assert got == {("order_lines", 1): (2, 1), ("order_lines", 2): (2, 2)}
+
+
+def test_rows_that_differ_by_a_microsecond_are_distinct(spark):
+    from starmart.plans.analysis import _duplicates
+
+    rows = spark.sql("SELECT 1L AS id, TIMESTAMP_NTZ '2020-01-01 00:00:00.000001' AS at UNION ALL "
+                     "SELECT 1L, TIMESTAMP_NTZ '2020-01-01 00:00:00.000002'")
+    from pyspark.sql import functions as F
+    assert _duplicates(rows, F.lit("t"), "id").first().distinct_rows == 2
+
+
+def test_invoice_naming_a_customer_twice_counts_once(spark):
+    from starmart.plans.analysis import inferred_customer_members
+
+    orders = spark.createDataFrame([], "customer_id long, order_date date")
+    invoices = spark.sql("SELECT 9L AS customer_id, 9L AS bill_to_customer_id, DATE '2020-01-01' AS invoice_date")
+    (row,) = inferred_customer_members(orders, invoices, spark.sql("SELECT 1L AS customer_id")).collect()
+    assert (row.customer_id, row.invoice_rows) == (9, 1)

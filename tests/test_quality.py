@@ -64,3 +64,13 @@ def test_all_links_in_one_job_count_orphan_rows_and_keep_clean_links(spark):
     assert got == {"fk_p": 2, "fk_q": 0}
     detail = [tuple(r) for r in Q.orphan_references(links).collect()]
     assert detail == [("c", "p", 9, 2)]
+
+
+def test_known_version_without_a_date_passes_the_version_check(spark):
+    import datetime as dt
+
+    from starmart.operators.quality import version_valid_on_date
+
+    fact = spark.createDataFrame([(1, 20200105), (1, 20300105), (1, -1), (-1, 20300105)], "k int, day int")
+    dim = spark.createDataFrame([(1, dt.date(2020, 1, 1), dt.date(2020, 12, 31))], "key int, s date, e date")
+    assert version_valid_on_date(fact, "k", "day", dim, "key", "s", "e", "fact", "olap", "valid").first().failed_rows == 1

@@ -121,3 +121,13 @@ def test_schema_of_stream_reader(spark, scratch):
     spark.createDataFrame([(1,)], schema).write.parquet(os.path.join(scratch, "x", "one.parquet"))
     df = S.read_stream(spark, os.path.join(scratch, "x"), schema, pattern="*.parquet")
     assert df.isStreaming
+
+
+def test_streams_read_every_part_file_of_a_table(spark, small, scratch):
+    from starmart import jobs
+
+    lines = spark.read.parquet(f"{small}/order_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/order_lines.parquet")
+    got, want = (jobs.stream_latest_order_lines(spark, folder) for folder in (scratch, small))
+    assert got.count() == want.count() == lines.select("order_line_id").distinct().count()
+    assert got.select("order_line_id", "quantity").exceptAll(want.select("order_line_id", "quantity")).isEmpty()
