@@ -106,13 +106,16 @@ def id_lists(column: pa.ListArray) -> list[list[int]]:
     return [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
 
 
-def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encoded(docs: DataFrame, ranks: dict[bytes, int], decode: bool = False) -> DataFrame:
     """doc_id and token ``ids`` of every text, whole; null and empty texts have none.
 
-    Splitting follows the tokenizer's pattern; strings of special tokens are ordinary text.
+    Splitting follows the tokenizer's pattern; strings of special tokens are ordinary text.  With
+    ``decode``, ``bytes`` is what the ids stand for, as :func:`decoded` gives it, without sending
+    the ids through Spark in between.
     """
     # A Python worker keeps the encoder, with what it remembers, from task to task.
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+    pieces = docs.sparkSession.sparkContext.broadcast({rank: piece for piece, rank in ranks.items()}) if decode else None
 
     def run(batches):
         encode = shared.value.encode
@@ -121,10 +124,17 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 part = batch.slice(start, 500)
                 ids = [encode(text or "") for text in part.column(1).to_pylist()]
                 ends = np.cumsum([0] + [len(x) for x in ids]).astype("<i4")
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
-                                      names=["doc_id", "ids"])
+                columns = [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))]
+                if decode:
+                    columns.append(pa.array([text_of(x.tolist(), pieces.value) for x in ids], pa.binary()))
+                yield pa.record_batch(columns, names=["doc_id", "ids", "bytes"][:len(columns)])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", bytes binary" * decode)
+
+
+def text_of(ids: list[int], pieces: dict[int, bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(pieces.__getitem__, ids))
 
 
 def decoded(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -132,11 +142,10 @@ def decoded(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast({rank: piece for piece, rank in ranks.items()})
 
     def run(batches):
-        piece = shared.value.__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [b"".join(map(piece, ids)) for ids in id_lists(part.column(1))]
+                texts = [text_of(ids, shared.value) for ids in id_lists(part.column(1))]
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.binary())],
                                       names=["doc_id", "ids", "bytes"])
 

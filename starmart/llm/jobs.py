@@ -66,8 +66,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
-    ranks = tokenizer_ranks()
-    tokens = bpe.decoded(bpe.encoded(_documents(spark, folder), ranks), ranks)
+    tokens = bpe.encoded(_documents(spark, folder), tokenizer_ranks(), decode=True)
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                          F.sha2("bytes", 256).alias("decoded_sha256"))

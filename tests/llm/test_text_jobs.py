@@ -119,6 +119,7 @@ def test_encoding_equals_the_public_library_and_decodes(spark):
     texts = ["", None, "It's  naïve\n\n 123 €uro 𝄞", "ab" * 5000, " " * 300, "<|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {r.doc_id: r for r in bpe.decoded(bpe.encoded(docs, ranks), ranks).collect()}
+    assert rows == {r.doc_id: r for r in bpe.encoded(docs, ranks, decode=True).collect()}
     for i, text in enumerate(texts):
         assert rows[i].ids == reference.encode_ordinary(text or "") and bytes(rows[i].bytes) == (text or "").encode()
 
