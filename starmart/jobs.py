@@ -239,11 +239,11 @@ def initial_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return L.initial_load(spark, folder, new_run_folder(spark, "warehouse"), "initial-1")
 
 
-def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load of the last customer extract after an initial load that publishes regardless of its checks."""
+def incremental_customer_load(spark: SparkSession, folder: str, extract_no: int = 2) -> DataFrame:
+    """Load of a later customer extract on top of an initial load; checks are recorded and stop neither."""
     root = new_run_folder(spark, "warehouse")
     L.initial_load(spark, folder, root, "initial-1", enforce=(), export_reports=False)
-    return L.incremental_load(spark, folder, root, _last_extract(spark, folder), "incremental-1")
+    return L.incremental_load(spark, folder, root, extract_no, "incremental-1", enforce=())
 
 
 def _published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -251,14 +251,13 @@ def _published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(paths[name]) for name in L.WAREHOUSE_TABLES}
 
 
-def replay_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the incremental load of the last extract twice and compares every published table."""
+def replay_incremental_load(spark: SparkSession, folder: str, extract_no: int = 2) -> DataFrame:
+    """Runs the incremental load of an extract twice and compares every published table."""
     root = new_run_folder(spark, "warehouse")
-    last = _last_extract(spark, folder)
     L.initial_load(spark, folder, root, "initial-1", enforce=(), export_reports=False)
-    L.incremental_load(spark, folder, root, last, "incremental-1", enforce=(), export_reports=False)
+    L.incremental_load(spark, folder, root, extract_no, "incremental-1", enforce=(), export_reports=False)
     before = _published(spark, root)
-    L.incremental_load(spark, folder, root, last, "incremental-2", enforce=(), export_reports=False)
+    L.incremental_load(spark, folder, root, extract_no, "incremental-2", enforce=(), export_reports=False)
     after = _published(spark, root)
     rows = [(name, before[name].count(), after[name].count(), L.same_rows(before[name], after[name]))
             for name in before]
@@ -281,13 +280,16 @@ def resume_load_after_failure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_business_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs a load that publishes and exports, then counts the data rows of each exported CSV."""
-    root = new_run_folder(spark, "warehouse")
-    L.initial_load(spark, folder, root, "initial-1", enforce=())
+    """Loads every customer extract, exports the reports and counts the data rows of each CSV."""
+    root, last = new_run_folder(spark, "warehouse"), _last_extract(spark, folder)
+    L.initial_load(spark, folder, root, "extract-1", enforce=(), export_reports=last == 1)
+    for extract_no in range(2, last + 1):
+        L.incremental_load(spark, folder, root, extract_no, f"extract-{extract_no}", enforce=(),
+                           export_reports=extract_no == last)
     wh = L.Warehouse(spark, root)
     parts = []
     for name in R.EXPORTED_REPORTS:
-        csv = spark.read.option("header", True).csv(f"{wh.run_folder('initial-1')}/reports/{name}")
+        csv = spark.read.option("header", True).csv(f"{wh.run_folder(f'extract-{last}')}/reports/{name}")
         parts.append(csv.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
                         .select(F.lit(name).alias("report_name"), "rows_written"))
     out = parts[0]
@@ -408,7 +410,7 @@ def stream_latest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the order lines and keeps the latest version of each line."""
     run = new_run_folder(spark, "latest_order_lines")
     ST.latest_order_lines(_stream_of(spark, folder, "order_lines"), f"{run}/sink", f"{run}/checkpoint")
-    return ST.read_table(spark, f"{run}/sink")
+    return ST.order_line_table(f"{run}/sink").read(spark)
 
 
 def stream_fact_sale_from_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,7 +426,7 @@ def stream_hourly_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly order-line activity by event time from the order-line stream."""
     run = new_run_folder(spark, "hourly_intake")
     ST.hourly_order_intake(_stream_of(spark, folder, "order_lines"), f"{run}/sink", f"{run}/checkpoint")
-    return ST.read_table(spark, f"{run}/sink").drop("_batch").orderBy("window_start")
+    return ST.hourly_table(f"{run}/sink").read(spark).orderBy("window_start")
 
 
 def stream_daily_sales_by_territory(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,7 +434,7 @@ def stream_daily_sales_by_territory(spark: SparkSession, folder: str) -> DataFra
     run = new_run_folder(spark, "daily_territory")
     ST.daily_sales_by_territory(_stream_of(spark, folder, "invoice_lines"), _mart_tables(SalesMart.shared(spark, folder)),
                              f"{run}/sink", f"{run}/checkpoint")
-    out = ST.read_table(spark, f"{run}/sink")
+    out = ST.territory_table(f"{run}/sink").read(spark)
     return out.select("invoice_date", "sales_territory", F.col("lines").cast("bigint"),
                       F.col("sales_excluding_tax").cast("decimal(28,2)"), F.col("profit").cast("decimal(28,2)")) \
               .orderBy("invoice_date", "sales_territory")
@@ -444,7 +446,7 @@ def merge_invoice_lines_into_fact_sale(spark: SparkSession, folder: str) -> Data
     tables = _mart_tables(SalesMart.shared(spark, folder))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        MG.merge_invoice_lines(batch, tables, f"{run}/fact_sale")
+        MG.merge_invoice_lines(batch, tables, f"{run}/fact_sale", batch_id)
 
     q = _stream_of(spark, folder, "invoice_lines").writeStream.foreachBatch(each) \
         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()

@@ -161,12 +161,6 @@ def counts_match(a: DataFrame, b: DataFrame, table: str, stage: str, name: str,
     return _row(both, stage, name, table, severity, F.abs(F.col("_a") - F.col("_b")))
 
 
-def difference_of_counts(counts: DataFrame, table: str, stage: str, name: str, left: str, right: str,
-                         severity: str = CRITICAL) -> DataFrame:
-    """Absolute difference of two count columns of a one-row frame."""
-    return _row(counts, stage, name, table, severity, F.abs(F.col(left) - F.col(right)))
-
-
 def totals_match(a: DataFrame, a_col: str, b: DataFrame, b_col: str, table: str, stage: str, name: str,
                  tolerance: float = 0.0, severity: str = CRITICAL) -> DataFrame:
     """1 if two column totals differ by more than ``tolerance``, else 0; a null total passes."""

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def work_root(spark: SparkSession) -> str:
@@ -25,10 +27,18 @@ def new_run_folder(spark: SparkSession, prefix: str) -> str:
     return f"{work_root(spark)}/starmart/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Points ``DataFrame.checkpoint`` at the shared working root when nothing is set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/starmart/checkpoints")
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   file_format: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None where nothing was written yet; other errors are raised."""
+    reader = spark.read.format(file_format)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def materialize(df: DataFrame, name: str = "step") -> DataFrame:

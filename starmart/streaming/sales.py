@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from starmart.functions.clean import integer, money
 from starmart.plans import facts as X
 from starmart.plans.staging import clean_invoice_lines
-from starmart.streaming.upsert import read_sink, read_table, upsert
+from starmart.sources.sinks import read_if_exists
+from starmart.streaming.upsert import VersionedTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
@@ -39,17 +40,17 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, batches: in
     return q
 
 
-def latest_order_lines(stream: DataFrame, sink: str, checkpoint: str, buckets: int = 64):
+def order_line_table(sink: str) -> VersionedTable:
+    """The raw order lines kept by :func:`latest_order_lines`."""
+    return VersionedTable(sink, ("order_line_id",), ("last_edited_when", "quantity", "picked_quantity", "unit_price"))
+
+
+def latest_order_lines(stream: DataFrame, sink: str, checkpoint: str):
     """Keeps the latest version of each order line in ``sink`` (raw values, not cleaned).
 
-    Each micro-batch is upserted by ``order_line_id`` on ``last_edited_when``; a row that
-    arrives days after later-stamped rows still counts.
+    A row that arrives days after later-stamped rows still counts.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, sink, "order_line_id", "last_edited_when", buckets,
-               tiebreak=("quantity", "picked_quantity", "unit_price"))
-
-    return _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    return _run(stream.writeStream.foreachBatch(order_line_table(sink).append), checkpoint)
 
 
 def fact_sale_stream(stream: DataFrame, tables: Mapping[str, DataFrame], sink: str, checkpoint: str):
@@ -69,7 +70,12 @@ def fact_sale_stream(stream: DataFrame, tables: Mapping[str, DataFrame], sink: s
     return _run(lines.writeStream.foreachBatch(write), checkpoint)
 
 
-def hourly_order_intake(stream: DataFrame, sink: str, checkpoint: str, buckets: int = 16):
+def hourly_table(sink: str) -> VersionedTable:
+    """The hours kept by :func:`hourly_order_intake`."""
+    return VersionedTable(sink, ("window_start",))
+
+
+def hourly_order_intake(stream: DataFrame, sink: str, checkpoint: str):
     """Order-line rows and value per event-time hour, every late row included.
 
     Exact re-sends are counted once (de-duplicated on line id and edit time); each
@@ -81,14 +87,15 @@ def hourly_order_intake(stream: DataFrame, sink: str, checkpoint: str, buckets:
         F.count(F.lit(1)).alias("lines"), F.sum("_value").cast("decimal(38,2)").alias("order_value"))
     out = per_hour.select(F.col("w.start").alias("window_start"), "lines", "order_value")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("_batch", F.lit(batch_id)), sink, "window_start", "_batch", buckets)
+    return _run(out.writeStream.outputMode("update").foreachBatch(hourly_table(sink).append), checkpoint)
 
-    return _run(out.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
+def territory_table(sink: str) -> VersionedTable:
+    """The days kept by :func:`daily_sales_by_territory`."""
+    return VersionedTable(sink, ("invoice_date", "sales_territory"))
 
-def daily_sales_by_territory(stream: DataFrame, tables: Mapping[str, DataFrame], sink: str, checkpoint: str,
-                             buckets: int = 16):
+
+def daily_sales_by_territory(stream: DataFrame, tables: Mapping[str, DataFrame], sink: str, checkpoint: str):
     """Net sales, profit and lines per invoice date and sales territory of arriving invoice lines."""
     lines = clean_invoice_lines(stream).dropDuplicates(["invoice_line_id"])
     fact = X.fact_sale(lines, tables["invoices"], tables["sales_orders"], tables["dim_customer"], tables["dim_city"],
@@ -100,19 +107,10 @@ def daily_sales_by_territory(stream: DataFrame, tables: Mapping[str, DataFrame],
         F.count(F.lit(1)).alias("lines"), F.sum("total_excluding_tax").alias("sales_excluding_tax"),
         F.sum("profit").alias("profit"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("_key", F.to_json(F.struct("invoice_date", "sales_territory"))) \
-                     .withColumn("_batch", F.lit(batch_id))
-        upsert(keyed, sink, "_key", "_batch", buckets)
-
-    return _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    return _run(agg.writeStream.outputMode("update").foreachBatch(territory_table(sink).append), checkpoint)
 
 
 def read_fact_batches(spark: SparkSession, sink: str) -> DataFrame | None:
     """All rows written by :func:`fact_sale_stream`, without the batch column."""
-    df = read_sink(spark, sink)
+    df = read_if_exists(spark, sink)
     return df.drop("batch") if df is not None else None
-
-
-__all__ = ["read_stream", "latest_order_lines", "fact_sale_stream", "hourly_order_intake",
-           "daily_sales_by_territory", "read_fact_batches", "read_table"]

@@ -1,8 +1,9 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans.load import (Warehouse, export_run_evidence, incremental_load, initial_load, run_history,
+from starmart.plans.load import (LoadStopped, Warehouse, export_run_evidence, incremental_load, initial_load, run_history,
                                  same_rows)
 from starmart.sources.extracts import check_sources, read_extract
 
@@ -15,7 +16,7 @@ def test_gated_load_publishes_nothing_and_keeps_the_last_good_tables(spark, smal
     assert Warehouse(spark, root).current_paths() == {}
     initial_load(spark, small, root, "r2", enforce=(), export_reports=False)
     good = Warehouse(spark, root).current_paths()
-    assert good["fact_sale"].endswith("runs/r2/tables/fact_sale")
+    assert "/runs/r2/" in good["fact_sale"]
     initial_load(spark, small, root, "r3", export_reports=False)
     assert Warehouse(spark, root).current_paths() == good
     statuses = {r["run_id"]: r["status"] for r in run_history(Warehouse(spark, root)).collect()}
@@ -41,6 +42,23 @@ def test_incremental_load_needs_a_dimension_and_replays_identically(spark, small
     assert [(r["check_name"], r["failed_rows"]) for r in rerun] == [("rerun_row_counts_stable_vs_i1", 0)]
 
 
+@pytest.mark.parametrize("stop", ["load_facts", "publish"])
+def test_a_restarted_run_leaves_published_tables_alone_and_reports_once(spark, small, scratch, stop):
+    root = os.path.join(scratch, "wh")
+    with pytest.raises(LoadStopped):
+        initial_load(spark, small, root, "007", enforce=(), export_reports=False, stop_after=stop)
+    wh = Warehouse(spark, root)
+    first = wh.current_paths()
+    assert bool(first) == (stop == "publish")
+    rows = initial_load(spark, small, root, "007", enforce=(), export_reports=False)
+    assert rows.count() == rows.select("check_name", "table_name").distinct().count()
+    assert {r["run_id"] for r in rows.select("run_id").distinct().collect()} == {"007"}
+    second = wh.current_paths()
+    assert not set(first.values()) & set(second.values())
+    assert all(same_rows(spark.read.parquet(first[t]).drop("loaded_at"), spark.read.parquet(second[t]).drop("loaded_at"))
+               for t in first if t.startswith("fact_"))
+
+
 def test_source_problems_are_reported_together(spark, small, scratch):
     folder = os.path.join(scratch, "src")
     os.makedirs(folder)

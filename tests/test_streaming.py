@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 from starmart.plans.mart import SalesMart
 from starmart.streaming import merges as M
 from starmart.streaming import sales as S
-from starmart.streaming.upsert import latest_per_key
+from starmart.streaming.upsert import VersionedTable, latest_per_key
 
 
 def _write_arrivals(df, folder, parts, start=0):
@@ -42,7 +42,7 @@ def test_latest_order_lines_survive_a_restart(spark, small, scratch):
     # More deliveries arrive, including re-sent copies of rows already seen.
     _write_arrivals(raw.sample(0.2, seed=3).unionByName(raw), src, 2, start=2)
     S.latest_order_lines(S.read_stream(spark, src, schema, files_per_batch=1), sink, ckpt)
-    got = S.read_table(spark, sink)
+    got = S.order_line_table(sink).read(spark)
     want = latest_per_key(raw, "order_line_id", "last_edited_when", ("quantity", "picked_quantity", "unit_price"))
     assert got.count() == raw.select("order_line_id").distinct().count()
     assert _same(got.select(*raw.columns), want.select(*raw.columns))
@@ -55,7 +55,7 @@ def test_hourly_intake_matches_a_batch_count(spark, small, scratch):
     _write_arrivals(raw, src, 3)
     sink = os.path.join(scratch, "sink")
     S.hourly_order_intake(S.read_stream(spark, src, raw.schema, files_per_batch=1), sink, os.path.join(scratch, "c"))
-    got = S.read_table(spark, sink).drop("_batch")
+    got = S.hourly_table(sink).read(spark)
     from starmart.functions.clean import integer, money
     rows = raw.dropDuplicates(["order_line_id", "last_edited_when"])
     want = rows.groupBy(F.window("last_edited_when", "1 hour").start.alias("window_start")).agg(
@@ -83,8 +83,8 @@ def test_invoice_line_merges_equal_a_rebuild_whatever_the_cuts(spark, small, scr
     raw = spark.read.parquet(f"{small}/invoice_lines.parquet")
     path = os.path.join(scratch, "fact")
     a, b, c = raw.randomSplit([0.3, 0.3, 0.4], seed=4)
-    for batch in (c, a, b, a):
-        M.merge_invoice_lines(batch, tables, path, buckets=8)
+    for i, batch in enumerate((c, a, b, a)):
+        M.merge_invoice_lines(batch, tables, path, i)
     got = M.fact_sale_view(spark, path)
     latest = latest_per_key(raw, "invoice_line_id", "last_edited_when", ("quantity", "extended_price"))
     from starmart.plans import facts as X
@@ -101,10 +101,10 @@ def test_order_line_merges_follow_late_invoices(spark, small, scratch):
     o1, o2 = ol.randomSplit([0.6, 0.4], seed=1)
     i1, i2 = il.randomSplit([0.5, 0.5], seed=2)
     root = os.path.join(scratch, "merge")
-    M.merge_order_lines(o1, i2, tables, root, 0, buckets=8)
-    M.merge_order_lines(None, i1, tables, root, 1, buckets=8)
-    M.merge_order_lines(o2, None, tables, root, 2, buckets=8)
-    M.merge_order_lines(o2, None, tables, root, 3, buckets=8)
+    M.merge_order_lines(o1, i2, tables, root, 0)
+    M.merge_order_lines(None, i1, tables, root, 1)
+    M.merge_order_lines(o2, None, tables, root, 2)
+    M.merge_order_lines(o2, None, tables, root, 3)
     got = M.fact_order_view(spark, root)
     from starmart.plans import facts as X
     from starmart.plans.staging import clean_invoice_lines, clean_order_lines
@@ -131,3 +131,19 @@ def test_streams_read_every_part_file_of_a_table(spark, small, scratch):
     got, want = (jobs.stream_latest_order_lines(spark, folder) for folder in (scratch, small))
     assert got.count() == want.count() == lines.select("order_line_id").distinct().count()
     assert got.select("order_line_id", "quantity").exceptAll(want.select("order_line_id", "quantity")).isEmpty()
+
+
+def test_a_batch_stored_twice_replaces_only_itself(spark, scratch):
+    table = VersionedTable(os.path.join(scratch, "t"), ("id",), ("version",))
+    assert table.read(spark) is None
+    
+    def rows(*values):
+        return spark.createDataFrame(list(values), "id long, version int, value string")
+
+    table.append(rows((1, 1, "a"), (2, 5, "b")), 0)
+    stored = {f: os.path.getmtime(os.path.join(scratch, "t/batch=0", f)) for f in os.listdir(f"{scratch}/t/batch=0")}
+    # The first attempt at the second batch stops half-way: only one of its rows is stored.
+    table.append(rows((1, 2, "c")), 1)
+    table.append(rows((1, 2, "c"), (2, 4, "late"), (3, 1, "d")), 1)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 2, "c"), (2, 5, "b"), (3, 1, "d")]
+    assert stored == {f: os.path.getmtime(os.path.join(scratch, "t/batch=0", f)) for f in stored}
