@@ -52,6 +52,11 @@ def integer(c: Column | str) -> Column:
     return F.round(d, 0).try_cast("int")
 
 
+def long_integer(c: Column | str) -> Column:
+    """As :func:`integer`, for 64-bit ids delivered as text."""
+    return F.round(_number_text(c).try_cast("decimal(38,3)"), 0).try_cast("bigint")
+
+
 def money(c: Column | str) -> Column:
     """``decimal(18,2)``; extra places round half up, and a decimal comma gives null."""
     return _number_text(c).try_cast("decimal(18,2)")
@@ -103,6 +108,7 @@ RULES: Mapping[str, Callable[[Column | str], Column]] = {
     "id": bigint,
     "text": text,
     "int": integer,
+    "long": long_integer,
     "money": money,
     "rate": rate,
     "double": double,

@@ -19,12 +19,14 @@ from starmart.plans import analysis as A
 from starmart.plans import checks as C
 from starmart.plans import dimensions as D
 from starmart.plans import estimates as EST
+from starmart.plans import ledgers as LG
 from starmart.plans import load as L
 from starmart.plans import models as MOD
 from starmart.plans import partitioned as PART
 from starmart.plans import reports as R
 from starmart.plans import staging as S
 from starmart.plans.mart import SalesMart
+from starmart.sources import delimited as DL
 from starmart.sources import extracts as EX
 from starmart.sources import tables as TB
 from starmart.sources.sinks import new_run_folder, write_table
@@ -461,3 +463,46 @@ def merge_order_lines_into_fact_order(spark: SparkSession, folder: str) -> DataF
     MG.merge_order_lines(read_source(spark, folder, "order_lines"), None, tables, run, 0)
     MG.merge_order_lines(None, read_source(spark, folder, "invoice_lines"), tables, run, 1)
     return MG.fact_order_view(spark, run)
+
+
+# Ledgers delivered as text files.
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_source(spark, folder, "extract_files")
+
+
+def load_csv_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands the delivered text files as raw tables and returns every value of every record."""
+    return DL.land_files(_files(spark, folder), new_run_folder(spark, "text_extracts"))
+
+
+def receivables_by_age(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Unpaid customer balances by age."""
+    return LG.receivables_by_age(_files(spark, folder), as_of)
+
+
+def reconcile_invoices_with_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices that disagree with the customer ledger."""
+    return LG.reconcile_invoices(_files(spark, folder), clean_invoices(spark, folder), clean_invoice_lines(spark, folder))
+
+
+def stock_on_hand_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly stock ledger per item."""
+    return LG.stock_by_month(_files(spark, folder))
+
+
+def build_fact_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase order lines with their order, product and dates, written as a table."""
+    return _write(spark, "fact_purchase",
+                  LG.fact_purchase(_files(spark, folder), SalesMart.shared(spark, folder).dim_stock_item))
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs by how often orders hold both."""
+    return LG.items_bought_together(read_source(spark, folder, "order_lines"))
+
+
+def stream_customer_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the delivered text files into the customer ledger."""
+    run = new_run_folder(spark, "customer_ledger")
+    ST.customer_ledger(_stream_of(spark, folder, "extract_files"), f"{run}/sink", f"{run}/checkpoint")
+    return ST.customer_ledger_table(f"{run}/sink").read(spark).drop("record_no")

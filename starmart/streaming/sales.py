@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.clean import integer, money
 from starmart.plans import facts as X
+from starmart.plans.ledgers import TRANSACTION, versions
 from starmart.plans.staging import clean_invoice_lines
 from starmart.sources.sinks import read_if_exists
 from starmart.streaming.upsert import VersionedTable
@@ -110,6 +111,20 @@ def daily_sales_by_territory(stream: DataFrame, tables: Mapping[str, DataFrame],
     return _run(agg.writeStream.outputMode("update").foreachBatch(territory_table(sink).append), checkpoint)
 
 
+def customer_ledger_table(sink: str) -> VersionedTable:
+    """The transactions kept by :func:`customer_ledger`."""
+    return VersionedTable(sink, ("customer_transaction_id",), ("file_id", "record_no"))
+
+
+def customer_ledger(files: DataFrame, sink: str, checkpoint: str):
+    """Keeps the last version of each customer transaction from a stream of delivered text files.
+
+    The greatest file counts, not the last to arrive, so files may come in any order.
+    """
+    ledger = versions(files, "customer_transactions", TRANSACTION)
+    return _run(ledger.writeStream.foreachBatch(customer_ledger_table(sink).append), checkpoint)
+
+
 def read_fact_batches(spark: SparkSession, sink: str) -> DataFrame | None:
     """All rows written by :func:`fact_sale_stream`, without the batch column."""
     df = read_if_exists(spark, sink)
