@@ -172,7 +172,7 @@ def validate_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     return EX.check_sources(spark, folder)
 
 
-def _landed(spark: SparkSession, folder: str, extract_no: int = 1, run_id: str = "ingest-1", load_no: int = 1):
+def _landed(spark: SparkSession, folder: str, extract_no: int | None = 1, run_id: str = "ingest-1", load_no: int = 1):
     target = new_run_folder(spark, "raw")
     landed = EX.land_tables(spark, folder, target, TB.SOURCE_TABLES, customers_extract=extract_no)
     counts = EX.ingestion_counts(spark, folder, landed, run_id, load_no, dt.datetime.now(), customers_extract=extract_no)
@@ -180,8 +180,8 @@ def _landed(spark: SparkSession, folder: str, extract_no: int = 1, run_id: str =
 
 
 def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Lands every raw table (customers: extract 1) and returns file rows against loaded rows."""
-    return _landed(spark, folder)[1]
+    """Lands every raw table with all its rows and returns file rows against loaded rows."""
+    return _landed(spark, folder, extract_no=None)[1]
 
 
 def raw_key_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.jobs import ingest_raw_extracts
 from starmart.plans.load import (LoadStopped, Warehouse, export_run_evidence, incremental_load, initial_load, run_history,
                                  same_rows)
 from starmart.sources.extracts import check_sources, read_extract
+from starmart.sources.tables import SOURCE_TABLES
 
 
 def test_gated_load_publishes_nothing_and_keeps_the_last_good_tables(spark, small, scratch):
@@ -59,6 +61,13 @@ def test_a_restarted_run_leaves_published_tables_alone_and_reports_once(spark, s
                for t in first if t.startswith("fact_"))
 
 
+def test_every_row_of_every_source_is_landed(spark, small):
+    rows = ingest_raw_extracts(spark, small).collect()
+    sources = {r["table_name"]: spark.read.parquet(f"{small}/{r['table_name']}.parquet").count() for r in rows}
+    assert set(sources) == set(SOURCE_TABLES)
+    assert {r["table_name"]: (r["rows_in_file"], r["rows_loaded"]) for r in rows} == {t: (n, n) for t, n in sources.items()}
+
+
 def test_source_problems_are_reported_together(spark, small, scratch):
     folder = os.path.join(scratch, "src")
     os.makedirs(folder)
