@@ -48,24 +48,27 @@ def family(text: str | None) -> int:
 def telling_terms(labelled: DataFrame) -> dict[str, float]:
     """Terms that toxic labelled texts hold far more often than clean ones, with their log odds.
 
-    Near copies of a toxic text, which share a smallest shingle hash, count once, or every rare
-    word of theirs would tell.
+    Near copies of a text, which share a smallest shingle hash, count once, both where a term is
+    counted and in the totals of toxic and clean texts.  Otherwise every rare word of a copied text
+    would tell, and many copies of one text would make the terms of the others look rare.
     """
-    sides = {bool(t): n for t, n in labelled.groupBy("toxic").count().collect()}
-    if len(sides) < 2:
-        return {}
-    schema = pa.schema([("term", pa.string()), ("family", pa.int64())])
+    schema = pa.schema([("term", pa.string()), ("toxic", pa.bool_()), ("family", pa.int64())])
 
     def rows(batch: pa.RecordBatch) -> list:
-        pairs = [(t, family(text) if label else None)
-                 for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for t in terms(text)]
-        return list(zip(*pairs)) or [[], []]
-
-    counts = (map_batches(labelled.select("text", F.col("toxic").cast("long")), "term string, family long", schema, rows)
-              .groupBy("term").agg(F.countDistinct("family").alias("bad"), F.count(F.when(F.col("family").isNull(), 1)).alias("good")))
-    odds = F.ln((F.col("bad") + 0.1) / sides[True]) - F.ln((F.col("good") + 0.5) / sides[False])
-    least = max(3, sides[True] // 100)
-    best = (counts.where(F.col("bad") >= least).withColumn("odds", odds).where("odds > 2.3")
+        # The empty term stands for the text itself.
+        found = [(t, bool(label), family(text))
+                 for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for t in ("", *terms(text))]
+        return list(zip(*found)) or [[], [], []]
+
+    counts = materialize(map_batches(labelled.select("text", F.col("toxic").cast("long")), "term string, toxic boolean, family long",
+                                     schema, rows).distinct()
+                         .groupBy("term").agg(F.count(F.when(F.col("toxic"), 1)).alias("bad"), F.count(F.when(~F.col("toxic"), 1)).alias("good")), "terms")
+    totals = counts.where("term = ''").first()
+    if not totals or not totals.bad or not totals.good:
+        return {}
+    odds = F.ln((F.col("bad") + 0.1) / totals.bad) - F.ln((F.col("good") + 0.5) / totals.good)
+    least = max(3, totals.bad // 100)
+    best = (counts.where("term <> ''").where(F.col("bad") >= least).withColumn("odds", odds).where("odds > 2.3")
             .orderBy(F.desc(F.col("odds") * F.log2("bad")), "term").limit(TERMS))
     return {r.term: r.odds for r in best.collect()}
 

@@ -17,7 +17,7 @@ from starmart.llm.minhash import near_duplicates
 from starmart.llm.mixing import mixed
 from starmart.llm.quality import judged
 from starmart.llm.sharding import sharded
-from starmart.llm.toxicity import toxicity
+from starmart.llm.toxicity import telling_terms, toxicity
 from starmart.llm.warc import archived
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -151,6 +151,13 @@ def test_toxicity_finds_held_out_texts(spark):
     assert len(got) == 401 and all(0 <= r.score <= 1 for r in got)
 
 
+def test_copies_of_a_toxic_text_leave_the_telling_terms_alone(spark):
+    # A made-up insult in 5 of 200 toxic texts, and 1,000 copies of another toxic text.
+    rows = [(prose(i) + (" blarfoid" if i < 5 else ""), 1) for i in range(200)] + [(prose(i), 0) for i in range(1000, 2000)]
+    terms = lambda rows: telling_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "blarfoid" in terms(rows) and terms(rows + [rows[100]] * 1000) == terms(rows)
+
+
 def test_archives_return_every_page(spark):
     rows = [(1, "http://a", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "u\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n\r\n")]
     got = {r.page_id: r for r in archived(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
