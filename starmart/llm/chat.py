@@ -2,10 +2,13 @@
 
 A log has one row per event: conv_id, turn, seq, kind, role and text.  Kinds:
 
-* ``message``: a complete message
+* ``message``, or null: a complete message, beside those that the turn holds already
 * ``delta``: text that is appended to the turn's message
 * ``edit``: text that replaces what the turn holds so far
-* ``regenerate``: discards what the turn holds so far; deltas that follow build it anew
+* ``regenerate``: discards what the turn holds so far; what follows builds it anew
+
+Where several roles speak in one turn, each has its own: an answer that is generated anew leaves
+the question in place.
 
 The template writes ``<s>role\\ntext</s>`` for each message.  Control strings inside texts get a
 backslash after their first character, one more than they may have already, and reading takes one
@@ -30,40 +33,54 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, ESCAPED, "$1$2$3")
 
 
-def messages(log: DataFrame) -> DataFrame:
-    """Final messages: conv_id, turn, role, text.
+def placed_messages(log: DataFrame) -> DataFrame:
+    """Final messages: conv_id, turn, seq, role, text.
 
-    Events of a turn are folded by seq (ties by kind, then text): the message is the text since
-    the last edit or regeneration, its role that of the first event that names one.  Complete
-    messages stand for themselves, also if a turn has several.  Null texts and roles are empty.
+    Events of a turn are folded by seq (ties by kind, text and role).  An event without a role
+    belongs to the role named last before it in the turn, else to the next one named; a complete
+    message without a role has an empty one.  ``seq`` is where a message began; what replaces
+    earlier messages takes the place of the first.  Null texts are empty.
     """
-    text = F.coalesce("text", F.lit(""))
-    whole = log.where("kind = 'message'").select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
-    events = log.where("kind <> 'message'")
-    order = Window.partitionBy("conv_id", "turn").orderBy("seq", "kind", "text")
-    restarts = F.sum(F.when(F.col("kind").isin("edit", "regenerate"), 1).otherwise(0))
-    each = events.select("conv_id", "turn", "role", "kind", text.alias("text"), F.row_number().over(order).alias("at"),
-                         restarts.over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("version"))
+    events = log.select("conv_id", "turn", "seq", F.coalesce("kind", F.lit("message")).alias("kind"), "role",
+                        F.coalesce("text", F.lit("")).alias("text"))
+    order = ["seq", "kind", "text", "role"]
+    turn = Window.partitionBy("conv_id", "turn").orderBy(*order)
+    named = F.when(F.col("kind") == "message", F.coalesce("role", F.lit(""))).otherwise(F.col("role"))
+    events = (events.withColumn("named", named)
+              .withColumn("role", F.coalesce(F.last("named", True).over(turn.rowsBetween(Window.unboundedPreceding, 0)),
+                                             F.first("named", True).over(turn.rowsBetween(0, Window.unboundedFollowing)), F.lit("")))
+              .withColumn("at", F.row_number().over(turn)).drop("named"))
+    speaker = Window.partitionBy("conv_id", "turn", "role").orderBy("at")
+    so_far = speaker.rowsBetween(Window.unboundedPreceding, 0)
+    restarts = F.col("kind").isin("edit", "regenerate")
+    # A complete message right after a regeneration is what was generated anew.
+    begins = restarts | ((F.col("kind") == "message") & (F.lag("kind", 1, "").over(speaker) != "regenerate"))
+    each = (events.withColumn("begins", begins.cast("int"))
+            .withColumn("version", F.sum(restarts.cast("int")).over(so_far))
+            .withColumn("part", F.sum("begins").over(so_far))
+            .withColumn("began", F.first("seq").over(so_far))
+            .withColumn("last", F.max("version").over(Window.partitionBy("conv_id", "turn", "role"))))
     piece = F.when(F.col("kind") == "regenerate", "").otherwise(F.col("text"))
-    versions = (each.groupBy("conv_id", "turn", "version")
-                .agg(F.sort_array(F.collect_list(F.struct("at", piece.alias("piece")))).alias("pieces"),
-                     F.min(F.when(F.col("role").isNotNull(), F.struct("at", "role"))).alias("role")))
-    folded = (versions.groupBy("conv_id", "turn")
-              .agg(F.max_by("pieces", "version").alias("pieces"), F.min("role").alias("role"))
-              .select("conv_id", "turn", F.coalesce("role.role", F.lit("")).alias("role"),
-                      F.array_join(F.col("pieces.piece"), "").alias("text")))
-    return whole.unionByName(folded)
+    place = F.when(restarts, F.col("began")).otherwise(F.col("seq"))
+    return (each.where("version = last").groupBy("conv_id", "turn", "role", "part")
+            .agg(F.sort_array(F.collect_list(F.struct("at", piece.alias("piece")))).alias("pieces"), F.min_by(place, "at").alias("seq"))
+            .select("conv_id", "turn", "seq", "role", F.array_join("pieces.piece", "").alias("text")))
+
+
+def messages(log: DataFrame) -> DataFrame:
+    """Final messages without their place in the turn: conv_id, turn, role, text."""
+    return placed_messages(log).drop("seq")
 
 
 def formatted(said: DataFrame, learned: str = "assistant") -> DataFrame:
     """One row per conversation: its ``formatted`` text and ``loss_spans``.
 
-    ``said`` has conv_id, turn, role and text; rows are ordered by turn (null first), then role
-    and text, and repeated rows all count.  A span is the place (from 0) and length, in
+    ``said`` has conv_id, turn, seq, role and text; rows are ordered by turn (null first), then seq,
+    role and text, and repeated rows all count.  A span is the place (from 0) and length, in
     characters, of a text that ``learned`` said.  Line breaks in a role become spaces.  A conversation is one row of the result, so its
     messages meet in one task.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id").orderBy("turn", "seq", "role", "text")
     head = F.concat(F.lit("<s>"), escaped(F.translate("role", "\n", " ")), F.lit("\n"))
     pieces = (said.withColumn("head", head).withColumn("body", escaped(F.col("text")))
               .withColumn("length", F.length("head") + F.length("body") + len(CLOSE))

@@ -97,7 +97,7 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Conversations (conv_id, turn, role, text) formatted for training, and what reading them back gives."""
     log = conversations.select("conv_id", "turn", F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
-    back = chat.read_back(chat.formatted(chat.messages(log)))
+    back = chat.read_back(chat.formatted(chat.placed_messages(log)))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
