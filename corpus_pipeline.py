@@ -13,20 +13,29 @@ from pyspark.sql import functions as F
 
 from starmart.llm import bpe
 from starmart.llm.exact import exact_duplicates
-from starmart.llm.jobs import SOURCE_WEIGHTS, sized_documents, tokenizer_ranks
+from starmart.llm.jobs import SOURCE_WEIGHTS, tokenizer_ranks
 from starmart.llm.minhash import near_duplicates
-from starmart.llm.mixing import mixed
+from starmart.llm.mixing import mixed, n_words
 from starmart.llm.quality import judged
 from starmart.sources.sinks import materialize
 
 
-def _standing(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ids ``verdicts`` (doc_id, kept) keep.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as a struct ``row`` with a ``key`` of its own, stored.
 
-    Documents without an id can't be named by a verdict and go.
+    Ids may be missing or shared by different texts.  Keys follow the order of the ids, missing
+    ones last, so of equal texts the one with the smallest id has the smallest key.
     """
-    kept = verdicts.where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
+    return materialize(rows.orderBy(F.col("row.doc_id").asc_nulls_last(), "at")
+                       .select("row", F.monotonically_increasing_id().alias("key")), "keyed")
+
+
+def _standing(docs: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``verdicts`` keeps; it takes doc_id and text and returns doc_id and kept."""
+    keyed = _keyed(docs)
+    kept = verdicts(keyed.select(F.col("key").alias("doc_id"), "row.text")).where("kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,23 +45,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each exact text."""
-    return _standing(docs, exact_duplicates(docs)).dropDuplicates(["doc_id"])
+    return _standing(docs, exact_duplicates)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
-    return _standing(docs, near_duplicates(docs, width=5, percent=80))
+    return _standing(docs, lambda texts: near_duplicates(texts, width=5, percent=80))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the numbers that bring their sources to the target weights.
-
-    Rows that repeat an id are taken equally often.
-    """
-    copies = (mixed(sized_documents(docs).dropDuplicates(["doc_id"]), SOURCE_WEIGHTS).where("copies > 0")
-              .select(F.col("doc_id").alias("taken"), F.col("copies").cast("int").alias("copies")))
-    return (docs.select(F.struct("*").alias("row"), "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("taken")))
-            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
+    """Documents in the numbers that bring their sources to the target weights."""
+    keyed = _keyed(docs)
+    # Drawn in an order that depends on the documents alone, not on where they are stored.
+    sized = materialize(keyed.select(F.col("key").alias("document"), "row.source", n_words("row.text").alias("size"),
+                                     F.xxhash64("row.doc_id", "row.text").alias("key")), "sizes")
+    copies = mixed(sized, SOURCE_WEIGHTS).where("copies > 0").select(F.col("document").alias("key"), F.col("copies").cast("int").alias("copies"))
+    return keyed.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

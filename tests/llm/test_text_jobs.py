@@ -214,3 +214,16 @@ def test_pipeline_keeps_one_good_copy(spark, data_dir):
         assert left.columns == docs.columns
         left = spark.createDataFrame(left.toPandas(), docs.schema)
     assert 0 < left.count() == left.select("doc_id").distinct().count() < docs.count()
+
+
+def test_pipeline_keeps_texts_whose_ids_are_missing_or_shared(spark):
+    import corpus_pipeline
+
+    rows = [(1, prose(1), "a"), (1, prose(2), "a"), (None, prose(3), "a"), (None, prose(4), "a"), (9, prose(5), "a"), (5, prose(5), "a"),
+            (None, prose(5), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.without_near_copies):
+        assert {tuple(r) for r in stage(spark, docs, "").collect()} == set(rows) - {rows[4], rows[6]}
+    # One source takes one and a half times its words: all of its texts once or twice.
+    left = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    assert {r.text for r in left} == {text for _, text, _ in rows} and len(left) in (10, 11)
