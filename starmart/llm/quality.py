@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+LANGUAGES = ["en", "de", "fr", "es"]
 STOP_WORDS = """
 a an and are as at be by for from have he in is it of on or that the they this to was were with you
 als auf auch das dem den der des die ein eine für ich im in ist mit nicht sich sie und von war zu
@@ -21,7 +22,7 @@ RULES = [
     ("n_words", 20, None),
     ("mean_word_length", 2.0, 15.0),
     ("symbols_per_word", None, 0.1),
-    ("stop_word_share", 0.05, None),
+    ("expected_stop_word_share", 0.05, None),
     ("repeated_line_share", None, 0.5),
     ("repeated_neighbour_share", None, 0.3),
     ("repeated_word_share", None, 0.3),
@@ -66,7 +67,8 @@ def judged(docs: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
     """Each document as a struct ``row`` with its measures, ``base_failed`` and ``kept``.
 
     ``docs`` needs ``text``.  Null counts as empty; an empty text fails.  Repeated rows are judged
-    alike.  The measures stand beside ``row``, so columns of any name may be in ``docs``.
+    alike.  Few stop words speak against a text only if its ``lang`` (``en``, ``en-GB``) is one that
+    the list covers; without ``lang`` the language is unknown.  The measures stand beside ``row``, so columns of any name may be in ``docs``.
     """
     table = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     table = (table.withColumn("words", F.array_remove(F.split("text", SPACE), ""))
@@ -78,14 +80,17 @@ def judged(docs: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_WORDS + [w.capitalize() for w in STOP_WORDS])))
+        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS)))
         .cast("long").alias("n_stop_words"),
         F.size(F.filter("words", lambda w, i: w == F.get("words", i - 1))).cast("long").alias("n_same_neighbours")))
     words = F.greatest("n_words", F.lit(1))
+    lang = F.col("row.lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    covered = F.regexp_extract(F.lower(lang), "^[a-z]+", 0).isin(LANGUAGES)
     return (counted.drop("words")
             .withColumn("mean_word_length", F.col("word_chars") / words)
             .withColumn("symbols_per_word", F.col("n_symbols") / words)
             .withColumn("stop_word_share", F.col("n_stop_words") / words)
+            .withColumn("expected_stop_word_share", F.when(covered, F.col("stop_word_share")).otherwise(1.0))
             .withColumn("repeated_line_share", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))
             .withColumn("repeated_neighbour_share", F.col("n_same_neighbours") / words)
             .withColumn("repeated_word_share", F.col("n_repeat_words") / words)

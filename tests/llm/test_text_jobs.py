@@ -90,6 +90,13 @@ def test_quality_measures(spark):
     assert got[4].n_dup_lines == 1 and got[4].n_symbols == 120
 
 
+def test_stop_words_count_in_capitals_and_in_listed_languages_only(spark):
+    english, other = "the house is on a hill and you see it " + prose(9, 30), prose(10, 40)
+    rows = [(1, english.upper(), "en"), (2, other, "fi"), (3, other, "en-GB"), (4, other, None)]
+    got = judged(spark.createDataFrame(rows, "id int, text string, lang string")).where("kept").select("row.id").collect()
+    assert {r.id for r in got} == {1, 2, 4}
+
+
 def test_sharding_moves_records_only_to_the_new_shard(spark, odd_docs):
     docs = spark.createDataFrame([(i, str(i)) for i in range(3000)], "doc_id long, text string")
     rows = sharded(docs, [1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 1.0]).collect()
