@@ -42,12 +42,16 @@ def _header(text: str | None) -> str:
     return " ".join((text or "").split())
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """A response record, or a revisit record without payload that names the response."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+    """A response record, or a revisit record without payload that names the response.
+
+    A page without an id gets a record id that no other record has.
+    """
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     kind = "response" if refers_to is None else "revisit"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>",
              f"WARC-Target-URI: {_header(url)}", "Content-Type: application/http; msgtype=response",
              f"WARC-Payload-Digest: sha1:{digest}"]
     if refers_to is not None:
@@ -146,12 +150,12 @@ def normalize_archives(archives: DataFrame, folder: str) -> DataFrame:
 def read_records(index: DataFrame) -> DataFrame:
     """Reads each indexed member on its own and parses it; a response's payload is checked.
 
-    Returns page_id, url, payload (null for revisits), payload_bytes, payload_digest, record_type
+    Returns page_id (null if the page had none), url, payload (null for revisits), payload_bytes, payload_digest, record_type
     and refers_to.
     """
     names = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     types = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    number = lambda urn: int(urn.strip("<>").rpartition(":")[2])
+    number = lambda urn: int(urn.strip("<>").rpartition(":")[2]) if urn.startswith("<urn:page:") else None
 
     def parsed(member: bytes) -> tuple:
         head, _, block = zlib.decompress(member, 31).partition(END)
@@ -207,9 +211,9 @@ def archived(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs page_id, url and html; a null html is an empty payload.  Of equal payloads the
     page with the largest id is a response and the others revisit it.  Rows without a page_id
-    have no record; rows that repeat one are written each.
+    are responses, too, as are all rows that repeat the largest id.
     """
     folder = new_run_folder(pages.sparkSession, "warc")
-    written = materialize(write_archives(revisits(pages.where("page_id is not null")), f"{folder}/raw"), "archives")
+    written = materialize(write_archives(revisits(pages), f"{folder}/raw"), "archives")
     many = max(1, written.count())
     return read_records(materialize(normalize_archives(written.repartition(many), f"{folder}/records"), "index"))

@@ -173,6 +173,13 @@ def test_archives_return_every_page(spark):
     assert bytes(got[4].payload).decode() == rows[3][2] and got[1].payload_bytes == 9
 
 
+def test_archives_hold_pages_without_an_id(spark):
+    rows = [(1, "http://a", "x"), (None, "http://b", "x"), (None, "http://c", "y"), (None, "http://d", "y")]
+    got = archived(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.url, r.page_id, r.record_type, bytes(r.payload).decode()) for r in got) == [
+        (url, page_id, "response", html) for page_id, url, html in rows]
+
+
 def test_log_events_fold_into_final_messages(spark):
     # A made-up log: streamed deltas, an answer that was generated anew, and an edited question.
     log = [(1, 0, 0, "delta", "user", "helo"), (1, 0, 1, "edit", "user", "hello"), (1, 1, 2, "delta", "assistant", "bad"),
