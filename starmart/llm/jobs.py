@@ -1,7 +1,7 @@
-"""One entry point per job over a folder of tables (``documents``, ``pages``, ``conversations``).
+"""One entry point per job over a folder of tables (``documents``, ``pages``, ``conversations``, ``embeddings``).
 
 Every function takes a Spark session and the folder and returns one row per input document,
-page or conversation.
+page, conversation or vector.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, chat
+from starmart.llm.clusters import clustered
+from starmart.llm.codes import compressed
 from starmart.llm.exact import exact_duplicates
 from starmart.llm.licenses import scanned
 from starmart.llm.minhash import near_duplicates
 from starmart.llm.mixing import mixed, n_words
 from starmart.llm.quality import judged
 from starmart.llm.sharding import sharded
+from starmart.llm.simhash import similar_fingerprints
 from starmart.llm.toxicity import toxicity
 from starmart.llm.warc import archived
 from starmart.sources.sinks import materialize
@@ -94,6 +97,21 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors compressed to eight bytes each, and how much that loses."""
+    return compressed(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most two bits."""
+    return similar_fingerprints(_documents(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors grouped around eight centroids."""
+    return clustered(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Conversations (conv_id, turn, role, text) formatted for training, and what reading them back gives."""
     log = conversations.select("conv_id", "turn", F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
