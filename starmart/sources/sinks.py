@@ -8,12 +8,18 @@ its own, so a retried or concurrent run never overwrites what another one reads.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Folders that ``materialize`` made for the innermost ``materialize_only`` that is running.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared working folder: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -48,9 +54,32 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     real size of the data (so small results are broadcast), and a lost executor costs a
     re-read rather than a recomputation.
     """
-    path = f"{new_run_folder(df.sparkSession, 'tmp')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = new_run_folder(df.sparkSession, "tmp")
+    if (steps := _steps.get()) is not None:
+        steps.append(folder)
+    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+
+def materialize_only(spark: SparkSession, job: Callable[[], DataFrame], name: str = "result") -> DataFrame:
+    """Stores what ``job`` returns, and deletes the tables that it materialized on the way.
+
+    Those tables would otherwise stay in the working folder, where a chain of jobs over large
+    inputs would pile them up.
+    """
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        result = job()
+        _steps.reset(outer)
+        return materialize(result, name)
+    finally:
+        if _steps.get() is steps:
+            _steps.reset(outer)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        for folder in steps:
+            path = hadoop.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
