@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,6 @@ def n_words(text: str) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
 
 
-# A document counts as large beyond this fraction of its source's target.
-LARGE = 100
-
-
 def source_targets(sized: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
     """Per source: its place in code-point order (null last), size and target.
 
@@ -44,33 +42,51 @@ def source_targets(sized: DataFrame, weights: list[float], share: float, most: f
                           F.least(F.col("limit"), F.col("weight") * level).alias("target"))
 
 
+def _copies(rate: Column) -> Column:
+    """How many whole numbers the running sum of expected copies crosses at a row."""
+    up_to = lambda n: F.floor(n * rate + F.col("offset") + 1e-9)
+    return up_to(F.col("rank") + 1) - up_to(F.col("rank"))
+
+
+def _rates(placed: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """Expected copies of a document, by source (``place``) and size ``class``.
+
+    From the largest class to the smallest, each takes its share of what the target still lacks, so
+    every class makes up for what whole copies of the larger documents brought or left out.
+    """
+    left = targets.select("place", F.col("target").alias("lacks"), F.col("source_size").alias("of"))
+    rates = []
+    # At most 22 classes, as sizes are 64-bit numbers.
+    for (size_class,) in placed.select("class").distinct().orderBy(F.desc("class")).collect():
+        rate = F.when(F.col("of") > 0, F.least(F.lit(most), F.greatest(F.lit(0.0), F.col("lacks") / F.col("of")))).otherwise(0.0)
+        rated = left.withColumn("rate", rate)
+        drawn = (placed.where(F.col("class") == size_class).join(rated.select("place", "rate"), "place").groupBy("place")
+                 .agg(F.sum(F.col("size") * _copies(F.col("rate"))).alias("drawn"), F.sum("size").alias("held")))
+        left = materialize(rated.join(drawn, "place", "left").select(
+            "place", (F.col("lacks") - F.coalesce("drawn", F.lit(0))).alias("lacks"),
+            (F.col("of") - F.coalesce("held", F.lit(0))).alias("of"), "rate", F.lit(size_class).alias("class")), "rates")
+        rates.append(left.select("place", "class", "rate"))
+        left = left.select("place", "lacks", "of")
+    return functools.reduce(DataFrame.unionByName, rates) if rates else placed.select("place", "class", F.lit(0.0).alias("rate"))
+
+
 def mixed(sized: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
     """``sized`` with ``copies``, how often the mix holds each row, and its source's size and target.
 
-    ``sized`` needs ``source``, ``size`` and ``key``; other columns pass through.  Every document
-    of a source expects target / source size copies.  Running sums of these, shifted by one
-    random offset per source, give a copy at each whole number they cross.  Documents are sorted
-    by size first, so short and long ones are drawn alike, and short ones even out what chance
-    the few largest bring.  The result depends on the rows and
-    the seed alone.  Empty documents count 0 and may be taken or not.
+    ``sized`` needs ``source``, ``size`` and ``key``; other columns pass through, but for those named
+    copies, source_size or target, which are replaced.  Documents of a source are sorted by size, and
+    each adds its expected copies to a running sum, shifted by one random offset per source; a
+    document is taken once for each whole number the sum crosses there.  The result depends on the
+    rows and the seed alone.  Empty documents count 0 and may be taken or not.
     """
     targets = source_targets(sized, weights, share, most)
-    named = (sized.withColumnRenamed("source", "named")
-             .join(F.broadcast(targets) if targets.count() <= 10_000 else targets,
-                   F.col("named").eqNullSafe(F.col("source"))).drop("named"))
+    given = sized.select(F.struct(*(c for c in sized.columns if c not in ("copies", "source_size", "target"))).alias("row"),
+                         F.col("source").alias("named"), "size", "key")
+    named = (given.join(F.broadcast(targets) if targets.count() <= 10_000 else targets, F.col("named").eqNullSafe(F.col("source")))
+             .select("row", "size", "key", "place", "source_size", "target"))
+    # Sizes of one class differ by less than a factor of eight.
+    size_class = F.floor(F.length(F.bin("size")) / 3)
     offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("place")), 11) / float(1 << 53)
-    placed = ranked(named, "place", ["size", "key"]).withColumn("offset", offset)
-
-    def copies(rate: Column) -> Column:
-        up_to = lambda n: F.floor(n * rate + F.col("offset") + 1e-9)
-        return up_to(F.col("rank") + 1) - up_to(F.col("rank"))
-
-    # One large document more or less would miss the target, so the large ones, last in their
-    # source, are drawn first, and the rate of the others makes up for what they brought.
-    large = F.col("size") * LARGE > F.col("target")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    drawn = placed.where(large).groupBy("place").agg(F.sum(F.col("size") * copies(rate)).alias("drawn"), F.sum("size").alias("drawn_of"))
-    others = F.col("source_size") - F.coalesce("drawn_of", F.lit(0))
-    made_up = F.when(others > 0, F.least(F.lit(most), F.greatest(F.lit(0.0), (F.col("target") - F.coalesce("drawn", F.lit(0))) / others)))
-    return (placed.join(drawn, "place", "left").withColumn("copies", F.when(large, copies(rate)).otherwise(copies(F.coalesce(made_up, rate))))
-            .drop("offset", "rank", "place", "drawn", "drawn_of"))
+    placed = ranked(named.withColumn("class", size_class), "place", ["size", "key"]).withColumn("offset", offset)
+    return (placed.join(_rates(placed, targets, most), ["place", "class"])
+            .select("row.*", "source_size", "target", _copies(F.col("rate")).alias("copies")))
