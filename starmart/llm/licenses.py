@@ -116,9 +116,13 @@ def scan(text: bytes | None, phrases: ahocorasick.Automaton) -> tuple:
     # One space between words and at both ends; one character per byte suffices to compare.
     line = f" {b' '.join(words).decode('latin-1')} "
     base, labels, weight, free, tagged = [], set(), 0.0, None, False
+    word = at = 0  # how many words end before a place in the line
     for end, phrase in phrases.iter(line):
         if phrase in BASE_PHRASES:
-            base.append((line.count(" ", 0, end - len(phrase) - 1), BASE_PHRASES[phrase]))
+            start = end - len(phrase) - 1
+            word += line.count(" ", at, start) if start >= at else -line.count(" ", start, at)
+            at = start
+            base.append((word, BASE_PHRASES[phrase]))
             weight += 1.0
         elif phrase == TAG:
             tagged = True
