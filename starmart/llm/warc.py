@@ -88,15 +88,18 @@ def split_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def inflated(source) -> Iterator[bytes]:
-    """The contents of a gzip file in chunks, be it one member or many."""
+    """The contents of a gzip file in chunks of bounded size, be it one member or many."""
     stream = zlib.decompressobj(31)
     while chunk := source.read(CHUNK):
         while chunk:
-            yield stream.decompress(chunk)
-            chunk = stream.unused_data
+            yield stream.decompress(chunk, CHUNK)
+            chunk = stream.unconsumed_tail
             if stream.eof:
+                chunk = stream.unused_data
                 stream = zlib.decompressobj(31)
-    yield stream.flush()
+    # What the stream still holds once all input is in.
+    while part := stream.decompress(stream.unconsumed_tail, CHUNK):
+        yield part
 
 
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
