@@ -8,7 +8,6 @@ scores every text.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
@@ -28,7 +27,6 @@ loser moron pathetic pig scum scumbag shit stupid trash ugly vermin worthless wr
 WORD = re.compile(r"\w+")
 ATTACK = re.compile(r"\b(?:you(?:'re| are)|shut up|get lost|i hate|kill your?self|go to hell)\b")
 STEM = 6
-TERMS = 3000
 LABEL_PRIOR = 20.0
 VOTERS = ("insults", "many_insults", "words", "many_words", "stems", "many_stems", "strong", "attack", "dense")
 
@@ -39,7 +37,6 @@ def terms(text: str | None) -> set[str]:
     return words | {w[:STEM] + "-" for w in words if len(w) >= STEM} | {w[:STEM - 2] + "-" for w in words if len(w) >= STEM - 2}
 
 
-@functools.lru_cache(maxsize=4)
 def family(text: str | None) -> int:
     """A number that near copies of a text mostly share."""
     return int(next(iter(shingle_hashes((text or "").encode(), 4)), 0))
@@ -55,9 +52,9 @@ def telling_terms(labelled: DataFrame) -> dict[str, float]:
     schema = pa.schema([("term", pa.string()), ("toxic", pa.bool_()), ("family", pa.int64())])
 
     def rows(batch: pa.RecordBatch) -> list:
+        texts = [(text, bool(label), family(text)) for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
         # The empty term stands for the text itself.
-        found = [(t, bool(label), family(text))
-                 for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for t in ("", *terms(text))]
+        found = [(t, label, copies) for text, label, copies in texts for t in ("", *terms(text))]
         return list(zip(*found)) or [[], [], []]
 
     counts = materialize(map_batches(labelled.select("text", F.col("toxic").cast("long")), "term string, toxic boolean, family long",
@@ -68,8 +65,8 @@ def telling_terms(labelled: DataFrame) -> dict[str, float]:
         return {}
     odds = F.ln((F.col("bad") + 0.1) / totals.bad) - F.ln((F.col("good") + 0.5) / totals.good)
     least = max(3, totals.bad // 100)
-    best = (counts.where("term <> ''").where(F.col("bad") >= least).withColumn("odds", odds).where("odds > 2.3")
-            .orderBy(F.desc(F.col("odds") * F.log2("bad")), "term").limit(TERMS))
+    # No more terms than the labelled texts hold, whose number the caller bounds.
+    best = counts.where("term <> ''").where(F.col("bad") >= least).withColumn("odds", odds).where("odds > 2.3")
     return {r.term: r.odds for r in best.collect()}
 
 
