@@ -10,7 +10,8 @@ document's sketch is its k smallest hashes, a uniform sample of the set.  Steps:
    pairs far below the threshold; exact sets confirm the rest.
 4. Nodes that those links leave apart are compared again: all members of short lists, and where
    a node lives mostly in long lists, by an exact search over its full set: first with the likely
-   originals, then with every node that is still apart and may be similar.
+   originals, then with every node that is still apart and may be similar.  Union sketches filter
+   these pairs, too, the last ones larger sketches.
 
 Only a link whose two sketches disagree by far more than chance allows (five standard
 deviations) could be missed.
@@ -34,6 +35,8 @@ from starmart.sources.sinks import materialize
 SKETCH = 64
 INDEXED = 32
 SHORT_LIST = 16
+# For documents whose shingles are mostly common: large enough to tell 70% from 80%.
+LARGE_SKETCH = 512
 
 
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
@@ -78,23 +81,30 @@ def _close_sizes(a: Column, b: Column, percent: int) -> Column:
     return (a * 100 >= b * percent) & (b * 100 >= a * percent)
 
 
-def _estimate(percent: int) -> Column:
+def _large_sketches(members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The ``LARGE_SKETCH`` smallest hashes of each node in ``members``."""
+    texts = docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text")
+    return map_batches(texts, "node long, sketch array<long>", pa.schema([("node", pa.int64()), ("sketch", pa.list_(pa.int64()))]),
+                       lambda b: [b.column(0), [shingle_hashes(t, width)[:LARGE_SKETCH] for t in utf8(b.column(1))]]).dropDuplicates(["node"])
+
+
+def _estimate(percent: int, size: int) -> Column:
     """How far the shared part of the union sketch lies above its least credible value.
 
     Null-safe for callers: not negative means the pair may reach the threshold.
     """
-    union = F.slice(F.array_sort(F.array_union("a.sketch", "b.sketch")), 1, SKETCH)
+    union = F.slice(F.array_sort(F.array_union("a.sketch", "b.sketch")), 1, size)
     shared = F.size(F.array_intersect(F.array_intersect("a.sketch", "b.sketch"), union))
     p = percent / 100
     return shared - (p * F.size(union) - 5 * math.sqrt(p * (1 - p)) * F.sqrt(F.size(union)))
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int, size: int = SKETCH) -> DataFrame:
     """Pairs (u, v) that the union sketch doesn't rule out, with ``score``."""
     sketches = nodes.select("node", "sketch")
     a = sketches.select(F.col("node").alias("u"), F.struct("sketch").alias("a"))
     b = sketches.select(F.col("node").alias("v"), F.struct("sketch").alias("b"))
-    return (pairs.join(a, "u").join(b, "v").select("u", "v", _estimate(percent).alias("score"))
+    return (pairs.join(a, "u").join(b, "v").select("u", "v", _estimate(percent, size).alias("score"))
             .where("score >= 0"))
 
 
@@ -231,10 +241,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                .where(F.col("long") >= F.least(F.lit(least), F.ceil(F.col("n") * p))))
     families = materialize(crowded.select("node"), "families")
     prefixes = _family_prefixes(families, docs, width, percent)
-    more = _likely(pairs, nodes, percent).select("u", "v").unionByName(
-        _central_pairs(prefixes.join(labelled, "node"), percent)).distinct()
+    more = _likely(pairs.unionByName(_central_pairs(prefixes.join(labelled, "node"), percent)).distinct(), nodes, percent)
     labelled = materialize(_relabel(labelled, _confirmed(more, docs, width, percent)), "groups")
-    rest = _family_pairs(prefixes.join(labelled, "node"), percent)
+    # Documents put together from common passages share many shingles without being copies.  Union
+    # sketches rule such pairs out, so that few of them need their full sets.
+    rest = materialize(_likely(_family_pairs(prefixes.join(labelled, "node"), percent), nodes, percent).select("u", "v"), "likely")
+    doubtful = rest.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    rest = _likely(rest, materialize(_large_sketches(doubtful, docs, width), "large-sketches"), percent, LARGE_SKETCH)
     labelled = materialize(_relabel(labelled, _confirmed(rest, docs, width, percent)), "groups")
 
     names = labelled.groupBy("root").agg(F.min("node").alias("component_id"))

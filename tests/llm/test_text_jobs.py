@@ -1,9 +1,12 @@
 """Text jobs on small tables made up here, against plain Python versions of what they promise."""
 
 import collections
+import gzip
 import hashlib
+import io
 import os
 import random
+import time
 import zlib
 
 import pytest
@@ -12,13 +15,13 @@ import tiktoken
 from starmart.llm import bpe, chat
 from starmart.llm.exact import ContentTable, exact_duplicates, normalized
 from starmart.llm.jobs import chat_digests, tokenizer_ranks
-from starmart.llm.licenses import evaluate, scanned, to_postfix
+from starmart.llm.licenses import evaluate, phrase_automaton, scan, scanned, to_postfix
 from starmart.llm.minhash import near_duplicates
 from starmart.llm.mixing import mixed
 from starmart.llm.quality import judged
 from starmart.llm.sharding import sharded
 from starmart.llm.toxicity import telling_terms, toxicity
-from starmart.llm.warc import archived
+from starmart.llm.warc import archived, inflated
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -241,3 +244,57 @@ def test_pipeline_keeps_texts_whose_ids_are_missing_or_shared(spark):
     # One source takes one and a half times its words: all of its texts once or twice.
     left = corpus_pipeline.mixed_sources(spark, docs, "").collect()
     assert {r.text for r in left} == {text for _, text, _ in rows} and len(left) in (10, 11)
+
+
+def test_mix_makes_up_for_large_documents(spark):
+    # One document holds most words of its source; another source has sizes of every magnitude.
+    rows = [(0, "a", 60_000, 0, 7, "x")] + [(i, "a", 1 + i % 90, i, 7, "x") for i in range(1, 1000)]
+    rows += [(i, "b", 1 + i ** 2 % 9000, i, 7, "x") for i in range(1000, 1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, key long, target int, place string")
+    taken, targets = collections.Counter(), {}
+    for r in mixed(docs, [1.0, 1.0]).collect():
+        taken[r.source] += r.copies * r.size
+        targets[r.source] = r.target
+        assert 0 <= r.copies <= 2 and r.place == "x"
+    assert all(abs(taken[s] - t) <= 8 for s, t in targets.items()) and len(targets) == 2
+    assert mixed(docs.limit(0), [1.0]).count() == 0
+
+
+def test_licence_places_in_long_texts_take_time_in_proportion():
+    text = b"cc by mit license gnu general public license x " * 100_000
+    start = time.process_time()
+    n_words, n_base, first, last, *_ = scan(text, phrase_automaton())
+    assert (n_words, n_base, first, last) == (900_000, 300_000, 0, 899_995) and time.process_time() - start < 20
+
+
+def test_inflating_yields_bounded_chunks():
+    payload = b"a" * (50 << 20) + b"end"
+    zipped = gzip.compress(payload) + gzip.compress(b"more") + gzip.compress(b"")
+    sizes, whole = [], hashlib.sha256()
+    for chunk in inflated(io.BytesIO(zipped)):
+        sizes.append(len(chunk))
+        whole.update(chunk)
+    assert max(sizes) <= 1 << 20 and whole.hexdigest() == hashlib.sha256(payload + b"more").hexdigest()
+
+
+def test_pipeline_runs_to_the_end_and_leaves_only_its_result(spark, data_dir, scratch, monkeypatch):
+    import corpus_pipeline
+    from starmart.sources import sinks
+
+    monkeypatch.setattr(sinks, "work_root", lambda spark: scratch)
+    tokens = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
+    assert tokens.count() > 0 and tokens.where("size(ids) = 0").count() == 0
+    assert len(os.listdir(os.path.join(scratch, "starmart"))) == 1
+
+
+def test_documents_made_of_common_passages_rarely_need_full_sets(spark, monkeypatch):
+    from starmart.llm import minhash
+
+    confirmed, compared = minhash._confirmed, []
+    monkeypatch.setattr(minhash, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    rng, passages = random.Random(4), [prose(1000 + i, 40) for i in range(45)]
+    rows = [(i, " ".join(rng.sample(passages, 30))) for i in range(160)]
+    rows += [(1000 + i, rows[i][1] + f" and {i}") for i in range(5)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(1000 + i, i) for i in range(5)}
+    assert sum(compared) < 4 * len(rows)
