@@ -17,25 +17,28 @@ from starmart.llm.jobs import SOURCE_WEIGHTS, tokenizer_ranks
 from starmart.llm.minhash import near_duplicates
 from starmart.llm.mixing import mixed, n_words
 from starmart.llm.quality import judged
-from starmart.sources.sinks import materialize
+from starmart.sources.sinks import materialize, materialize_only
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Each document as a struct ``row`` with a ``key`` of its own, stored.
+    """Each document as a struct ``row`` with a ``key`` of its own, stored: ids may be missing or shared."""
+    return materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
 
-    Ids may be missing or shared by different texts.  Keys follow the order of the ids, missing
-    ones last, so of equal texts the one with the smallest id has the smallest key.
-    """
-    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
-    return materialize(rows.orderBy(F.col("row.doc_id").asc_nulls_last(), "at")
-                       .select("row", F.monotonically_increasing_id().alias("key")), "keyed")
 
+def _standing(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """Of each group of documents the one with the smallest doc_id; missing ids come last.
 
-def _standing(docs: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents that ``verdicts`` keeps; it takes doc_id and text and returns doc_id and kept."""
+    ``grouped`` takes doc_id (here the key) and text and returns doc_id and the column ``group``.
+    """
     keyed = _keyed(docs)
-    kept = verdicts(keyed.select(F.col("key").alias("doc_id"), "row.text")).where("kept").select(F.col("doc_id").alias("key"))
-    return keyed.join(kept, "key", "left_semi").select("row.*")
+
+    def first_keys() -> DataFrame:
+        members = grouped(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), group)
+        order = F.struct(F.col("id").isNull(), "id", "key")
+        return (members.join(keyed.select("key", F.col("row.doc_id").alias("id")), "key")
+                .groupBy(group).agg(F.min_by("key", order).alias("key")).select("key"))
+
+    return keyed.join(materialize_only(docs.sparkSession, first_keys, "kept"), "key", "left_semi").select("row.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,22 +48,26 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each exact text."""
-    return _standing(docs, exact_duplicates)
+    return _standing(docs, exact_duplicates, "text_sha256")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
-    return _standing(docs, lambda texts: near_duplicates(texts, width=5, percent=80))
+    return _standing(docs, lambda texts: near_duplicates(texts, width=5, percent=80), "component_id")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the numbers that bring their sources to the target weights."""
     keyed = _keyed(docs)
-    # Drawn in an order that depends on the documents alone, not on where they are stored.
-    sized = materialize(keyed.select(F.col("key").alias("document"), "row.source", n_words("row.text").alias("size"),
-                                     F.xxhash64("row.doc_id", "row.text").alias("key")), "sizes")
-    copies = mixed(sized, SOURCE_WEIGHTS).where("copies > 0").select(F.col("document").alias("key"), F.col("copies").cast("int").alias("copies"))
-    return keyed.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+    def copies() -> DataFrame:
+        # Drawn in an order that depends on the documents alone, not on where they are stored.
+        sized = materialize(keyed.select(F.col("key").alias("document"), "row.source", n_words("row.text").alias("size"),
+                                         F.xxhash64("row.doc_id", "row.text").alias("key")), "sizes")
+        return mixed(sized, SOURCE_WEIGHTS).where("copies > 0").select(F.col("document").alias("key"), F.col("copies").cast("int").alias("copies"))
+
+    return (keyed.join(materialize_only(spark, copies, "copies"), "key")
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -78,8 +85,14 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies every stage to the documents of a folder and returns the token ids."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    """Applies every stage to the documents of a folder and returns the token ids.
+
+    Only the documents that a stage hands on are stored; what it needed on the way is deleted.
+    """
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return spark.read.parquet(f"{folder}/documents.parquet")
+        *before, (name, stage) = stages
+        return materialize_only(spark, lambda: stage(spark, after(before), folder), name.replace(" ", "-"))
+
+    return after(STAGES)
