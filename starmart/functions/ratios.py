@@ -8,6 +8,8 @@ These helpers round the exact rational value with integral division instead.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,15 @@ def round_ratio(numerator: Column, denominator: Column, places: int = 2, scale:
 def percent(part: Column, whole: Column) -> Column:
     """``round(100 * part / whole, 2)`` half away from zero, as a double."""
     return round_ratio(part, whole, places=2, scale=100)
+
+
+def rounded_quotient(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """``round(numerator / denominator, places)`` half away from zero, as an exact decimal.
+
+    Null when the denominator is zero or null.  Operands must be integers or decimals.
+    """
+    num, den = F.abs(numerator) * F.lit(10 ** places) * 2, F.abs(denominator)
+    whole = F.call_function("div", num + den, F.when(den != 0, den * 2)).cast("decimal(28,0)")
+    negative = (numerator < 0) != (denominator < 0)
+    unit = F.lit(decimal.Decimal(1).scaleb(-places))
+    return (F.when(negative, -whole).otherwise(whole) * unit).cast(f"decimal(28,{places})")

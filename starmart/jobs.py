@@ -19,17 +19,21 @@ from starmart.plans import analysis as A
 from starmart.plans import checks as C
 from starmart.plans import dimensions as D
 from starmart.plans import estimates as EST
+from starmart.plans import facts as X
+from starmart.plans import history as H
 from starmart.plans import ledgers as LG
 from starmart.plans import load as L
 from starmart.plans import models as MOD
 from starmart.plans import partitioned as PART
 from starmart.plans import reports as R
 from starmart.plans import staging as S
+from starmart.plans.hourly import HourlyWarehouse, arrivals
 from starmart.plans.mart import SalesMart
+from starmart.plans.valuation import fifo_valuation
 from starmart.sources import delimited as DL
 from starmart.sources import extracts as EX
 from starmart.sources import tables as TB
-from starmart.sources.sinks import new_run_folder, write_table
+from starmart.sources.sinks import materialize, new_run_folder, write_table
 from starmart.sources.tables import read_source
 from starmart.streaming import merges as MG
 from starmart.streaming import sales as ST
@@ -128,6 +132,23 @@ def cdc_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     return D.customer_changes(mart.staged_customers())
 
 
+def customer_dimension_replay_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every customer extract twice in a row and reports what each run changed."""
+    mart = SalesMart.shared(spark, folder)
+    return H.replay_history(mart.raw("customers"), mart.staged_customers(), new_run_folder(spark, "history"))
+
+
+def load_inferred_customer_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer history in which every customer that a transaction names has a member, and both facts with it."""
+    mart, run = SalesMart.shared(spark, folder), new_run_folder(spark, "inferred")
+    dim = H.history_with_inferred_members(mart.raw("customers"), mart.staged_customers(), mart.sales_orders, mart.invoices, run)
+    others = (dim, mart.dim_city, mart.dim_stock_item, mart.dim_employee)
+    write_table(X.fact_order(mart.order_lines, mart.sales_orders, mart.invoice_lines, mart.invoices, *others), f"{run}/fact_order")
+    write_table(X.fact_sale(mart.invoice_lines, mart.invoices, mart.sales_orders, *others), f"{run}/fact_sale")
+    return dim.select("customer_key", "customer_id", "customer_name", "customer_category_name", "buying_group_name", "delivery_city_id",
+                      "effective_start_date", "effective_end_date", "is_current", "is_inferred")
+
+
 # Facts.
 def build_fact_order(spark: SparkSession, folder: str) -> DataFrame:
     return _write(spark, "fact_order", SalesMart.shared(spark, folder).fact_order)
@@ -248,6 +269,22 @@ def incremental_customer_load(spark: SparkSession, folder: str, extract_no: int
     return L.incremental_load(spark, folder, root, extract_no, "incremental-1", enforce=())
 
 
+def hourly_warehouse_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the sales tables in as many runs as there are customer extracts, each with what arrived since.
+
+    Returns control totals of the facts after the last run.
+    """
+    mart = SalesMart.shared(spark, folder)
+    warehouse = HourlyWarehouse(spark, new_run_folder(spark, "hourly"),
+                                {d: mart.table(d) for d in ("dim_city", "dim_stock_item", "dim_employee")})
+    extracts = [r.extract_no for r in mart.raw("customers").select("extract_no").distinct().orderBy("extract_no").collect()]
+    staged = materialize(mart.staged_customers(), "staged")
+    for run, extract_no in enumerate(extracts):
+        arrived = {t: arrivals(mart.raw(t), run, len(extracts)) for t in ("sales_orders", "order_lines", "invoices", "invoice_lines")}
+        warehouse.update(run, arrived, staged, extract_no)
+    return warehouse.control_totals()
+
+
 def _published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     paths = L.Warehouse(spark, root).current_paths()
     return {name: spark.read.parquet(paths[name]) for name in L.WAREHOUSE_TABLES}
@@ -366,7 +403,18 @@ def orphan_key_report(spark: SparkSession, folder: str, extract_no: int | None =
     return A.orphan_key_report(raw)
 
 
+def customer_sales_last_90_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's sales of the last 90 days beside the 90 days before, per invoiced day."""
+    return A.customer_sales_last_90_days(clean_invoices(spark, folder), clean_invoice_lines(spark, folder))
+
+
 # Estimates, samples and models.
+def distinct_customers_by_any_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores mergeable customer summaries and answers every mix of dimensions from them."""
+    mart = SalesMart.shared(spark, folder)
+    return EST.distinct_customers(_write(spark, "customer_summaries", EST.customer_summaries(mart.fact_sale, mart.dim_customer, mart.dim_city)))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return EST.approx_distinct_customers_by_month(SalesMart.shared(spark, folder).invoices)
 
@@ -490,6 +538,13 @@ def stock_on_hand_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return LG.stock_by_month(_files(spark, folder))
 
 
+def fifo_stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which receipt every issued unit of stock came from, what it cost, and what is left."""
+    movements = materialize(LG.latest(_files(spark, folder), "stock_item_transactions", LG.PURCHASED_MOVEMENT), "movements")
+    lines = LG.latest(_files(spark, folder), "purchase_order_lines", LG.PURCHASE_LINE)
+    return fifo_valuation(movements, lines, read_source(spark, folder, "stock_items"))
+
+
 def build_fact_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase order lines with their order, product and dates, written as a table."""
     return _write(spark, "fact_purchase",

@@ -187,6 +187,38 @@ def scd_merge(dim: DataFrame | None, snapshot: DataFrame, spec: ScdSpec, effecti
     return updated.unionByName(_project(opened, spec, types=updated))
 
 
+def add_inferred_members(dim: DataFrame, named: DataFrame, spec: ScdSpec, flag: str, run_id: str | None = None,
+                         loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Adds a member for every business key in ``named`` that no version of ``dim`` holds.
+
+    It has the Unknown member's attributes, is current over the widest range, and is marked in
+    ``flag``, so that facts which name the key early keep it.  Null keys get none.
+    """
+    key = spec.business_key
+    unseen = (named.select(F.col(key).cast(dim.schema[key].dataType)).where(F.col(key).isNotNull()).distinct()
+              .join(dim.select(key), key, "left_anti"))
+    top = dim.agg(F.max(spec.surrogate_key)).first()[0] or 0
+    keyed = assign_keys(unseen, [key], spec.surrogate_key, offset=max(int(top), 0))
+    values = {**spec.unknown, flag: True, spec.start: LOW_DATE, spec.end: HIGH_DATE, spec.current: True,
+              spec.run_id: run_id, spec.loaded_at: loaded_at}
+    rows = keyed.select(*((F.col(c) if c in (key, spec.surrogate_key) else F.lit(values.get(c))).cast(dim.schema[c].dataType).alias(c)
+                          for c in dim.columns))
+    return dim.unionByName(rows)
+
+
+def fill_inferred_members(dim: DataFrame, snapshot: DataFrame, spec: ScdSpec, flag: str) -> DataFrame:
+    """Gives inferred members all attributes that ``snapshot`` brings for them, in place.
+
+    They keep their surrogate key and dates and are inferred no longer.
+    """
+    attributes = [c for c in spec.version_columns if c != spec.business_key] + list(spec.overwritten)
+    new = snapshot.select(F.col(spec.business_key).alias("_key"), F.struct(*attributes).alias("_new"))
+    arrived = F.col(flag) & F.col("_key").isNotNull()
+    joined = dim.join(new, dim[spec.business_key] == new["_key"], "left").withColumn("_arrived", arrived)
+    filled = {c: F.when(F.col("_arrived"), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in attributes}
+    return joined.withColumns({**filled, flag: F.col(flag) & ~F.col("_arrived")}).select(*dim.columns)
+
+
 def history_from_snapshots(snapshots: DataFrame, spec: ScdSpec, snapshot_col: str,
                            loads: DataFrame) -> DataFrame:
     """Builds the full history from every snapshot at once.

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.ratios import percent
@@ -159,3 +159,20 @@ def orphan_key_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """For each checked link: every missing parent id and how many child rows use it."""
     links = [(raw[child], column, parent_table(raw, parent), key, child) for child, column, parent, key in LINKS]
     return orphan_references(links).orderBy("child_table", "child_column", "missing_id")
+
+
+def customer_sales_last_90_days(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """Sales of the last 90 days and of the 90 days before, for every day a customer was invoiced.
+
+    Takes typed invoices and invoice lines; a line that was sent again counts once.  Windows run over
+    one row for each customer and day, so a customer with many invoices is no larger than the calendar.
+    """
+    lines = invoice_lines.dropDuplicates(["invoice_line_id"]).groupBy("invoice_id").agg(
+        F.sum(F.col("extended_price") - F.col("tax_amount")).alias("net"))
+    days = (invoices.select("invoice_id", "customer_id", "invoice_date").where("invoice_date is not null").join(lines, "invoice_id", "left")
+            .groupBy("customer_id", "invoice_date").agg(F.count(F.lit(1)).alias("invoices"), F.sum("net").alias("net")))
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("invoice_date"))
+    last, previous = by_day.rangeBetween(-89, 0), by_day.rangeBetween(-179, -90)
+    net = lambda span: F.coalesce(F.sum("net").over(span), F.lit(0)).cast("decimal(28,2)")
+    return days.select("customer_id", "invoice_date", F.sum("invoices").over(last).alias("invoices_90_days"),
+                       net(last).alias("sales_90_days"), net(previous).alias("sales_previous_90_days"))

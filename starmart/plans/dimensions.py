@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.clean import conform, fill_defaults
 from starmart.operators.keys import add_unknown_member, assign_keys
@@ -185,8 +186,10 @@ def customer_changes(staged: DataFrame) -> DataFrame:
 
     ``staged`` holds staged rows of every extract.  A customer only in extract E is an
     insert, only in E - 1 a delete, and in both with any staged attribute different
-    (null-safe) an update.  Runs as one full outer join on (customer, extract).
+    (null-safe) an update; padding is no difference.  Runs as one full outer join on (customer,
+    extract).
     """
+    staged = staged.withColumns({f.name: F.trim(f.name) for f in staged.schema if f.dataType == T.StringType()})
     compared = [c for c in staged.columns if c not in ("customer_id", "extract_no", "extracted_at")]
     cur = staged.select("customer_id", "extract_no", *[F.col(c).alias(f"_n_{c}") for c in compared],
                         F.lit(True).alias("_in_new"))
@@ -202,3 +205,16 @@ def customer_changes(staged: DataFrame) -> DataFrame:
             .when(differs, "update")
     return pairs.select("customer_id", F.col("extract_no").cast("int"), kind.alias("change_type")) \
                 .where(F.col("change_type").isNotNull())
+
+
+def changed_customers(staged: DataFrame, extract_no: int) -> DataFrame:
+    """The staged rows of an extract whose customer is new in it or differs from the extract before.
+
+    In the first of the ``staged`` extracts every customer is new.
+    """
+    both = staged.where(F.col("extract_no").isin(extract_no - 1, extract_no))
+    rows = staged.where(F.col("extract_no") == extract_no)
+    if extract_no == 1:
+        return rows
+    changes = customer_changes(both).where((F.col("extract_no") == extract_no) & (F.col("change_type") != "delete"))
+    return rows.join(changes.select("customer_id"), "customer_id", "left_semi")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import fiscal_year_label
+from starmart.functions.calendar import fiscal_year_label, key_to_date
 
 
 def approx_distinct_customers_by_month(invoices: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -78,3 +78,30 @@ def stratified_order_sample(orders: DataFrame, n: int = 100, seed: int = 42, buc
         Window.partitionBy("fiscal_year_label").orderBy("_r", "order_id"))).where(F.col("_rank") <= n)
     return final.select("order_id", "fiscal_year_label", "customer_id", "order_date").orderBy(
         "fiscal_year_label", "order_id")
+
+
+SALES_DIMENSIONS = ("year_month", "sales_territory", "customer_category_name")
+
+
+def customer_summaries(fact_sale: DataFrame, dim_customer: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """One row per month, territory and category with its sales and a sketch of its customers.
+
+    Sketches of two rows can be merged, so every coarser count follows from these rows, and summaries
+    of further sales can be appended.  A missing dimension value is 'Unknown'.
+    """
+    month = F.date_format(key_to_date(F.col("invoice_date_key")), "yyyy-MM").alias("year_month")
+    named = (fact_sale.select("customer_key", "city_key", month, "total_excluding_tax")
+             .join(dim_customer.select("customer_key", "customer_id", "customer_category_name"), "customer_key", "left")
+             .join(dim_city.select("city_key", "sales_territory"), "city_key", "left").na.fill("Unknown", list(SALES_DIMENSIONS)))
+    return named.groupBy(*SALES_DIMENSIONS).agg(F.sum("total_excluding_tax").alias("sales"),
+                                                F.hll_sketch_agg("customer_id", 14).alias("customers"))
+
+
+def distinct_customers(summaries: DataFrame) -> DataFrame:
+    """Sales and estimated distinct customers for every mix of the dimensions; null: not part of the mix.
+
+    The standard error of a count is below 1%.
+    """
+    return summaries.cube(*SALES_DIMENSIONS).agg(
+        F.sum("sales").cast("decimal(28,2)").alias("sales_excluding_tax"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).cast("double").alias("approx_customers"))

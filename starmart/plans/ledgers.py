@@ -23,6 +23,7 @@ TRANSACTION = (("customer_transaction_id", "long"), ("customer_id", "long"), ("t
                ("outstanding_balance", "money"), ("finalization_date", "date"), ("is_finalized", "bool"))
 MOVEMENT = (("stock_item_transaction_id", "long"), ("stock_item_id", "long"), ("transaction_type_id", "long"),
             ("transaction_occurred_when", "timestamp"), ("quantity", "rate"))
+PURCHASED_MOVEMENT = (*MOVEMENT, ("purchase_order_id", "long"))
 PURCHASE_ORDER = (("purchase_order_id", "long"), ("supplier_id", "long"), ("order_date", "date"),
                   ("expected_delivery_date", "date"))
 PURCHASE_LINE = (("purchase_order_line_id", "long"), ("purchase_order_id", "long"), ("stock_item_id", "long"),
