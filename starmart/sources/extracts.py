@@ -15,36 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.sinks import run_concurrently, write_table
-from starmart.sources.tables import REQUIRED_COLUMNS, source_path
+from starmart.sources.sinks import append_table, run_concurrently, write_table
+from starmart.sources.tables import REQUIRED_COLUMNS, SOURCE_TABLES, raw_type, source_path
 
 BOM = "﻿"
 
 
-def read_extract(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                 null_token: str | None = None) -> DataFrame:
-    """Reads a headed ``;``-delimited extract as text columns, selected by name.
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a headed ``;``-delimited text file as text columns.
 
-    Quotes may be doubled inside quoted values; line ends may be CRLF.  With
-    ``null_token`` that exact text is read as null.
+    A quoted value may hold semicolons, line breaks and doubled quotes.  An empty field is null, a
+    quoted empty one is empty text; blanks are kept.
     """
-    reader = spark.read.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"') \
-                       .option("multiLine", False).option("inferSchema", False).option("encoding", "UTF-8")
-    if null_token is not None:
-        reader = reader.option("nullValue", null_token)
-    df = reader.csv(path)
-    df = df.toDF(*[c.lstrip(BOM).rstrip("\r") for c in df.columns])
-    if df.columns:
-        last = df.columns[-1]
-        df = df.withColumn(last, F.regexp_replace(F.col(last), "\r$", ""))
-    return df.select(*columns) if columns else df
+    # Spark reads an empty field as its null value, which must differ from empty text.
+    df = (spark.read.option("nullValue", "\0").option("header", True).option("sep", ";").option("quote", '"').option("escape", '"').option("multiLine", True)
+          .option("emptyValue", "").option("encoding", "UTF-8").option("enforceSchema", False).csv(path))
+    return df.toDF(*(c.lstrip(BOM) for c in df.columns))
 
 
 def _open(spark: SparkSession, path: str) -> DataFrame | None:
+    """The source at a path, or None if there is none."""
     try:
-        if path.endswith(".csv"):
-            return read_extract(spark, path)
-        return spark.read.parquet(path)
+        return read_extract(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     except AnalysisException:
         return None
 
@@ -54,16 +46,17 @@ PROBLEM_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType())])
 
 
-def check_sources(spark: SparkSession, folder: str,
-                  required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
+def check_sources(spark: SparkSession, folder: str, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS,
+                  suffix: str = ".parquet") -> DataFrame:
     """Every missing source, empty source and missing required column, all at once.
 
-    No rows when all is well.  Only metadata and one row per source are read.
+    No rows when all is well.  Only metadata and one row per source are read.  With the ``suffix``
+    ``.csv`` the sources are delimited text files.
     """
     problems: list[tuple[str, str, str | None]] = []
     probes = []
     for table, columns in required.items():
-        df = _open(spark, source_path(folder, table))
+        df = _open(spark, source_path(folder, table, suffix))
         if df is None:
             problems.append((table, "missing", None))
             continue
@@ -80,6 +73,35 @@ def check_sources(spark: SparkSession, folder: str,
     return spark.createDataFrame(problems, PROBLEM_SCHEMA)
 
 
+class SourcesIncomplete(RuntimeError):
+    """A folder lacks files, rows or columns, so nothing of it was loaded."""
+
+
+def load_text_folder(spark: SparkSession, folder: str, target: str, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+    """Replaces the raw tables under ``target`` by the delimited text files of a folder.
+
+    Each table comes as ``<table>.csv``, with its columns in any order.  All files are checked first: if
+    one is missing, empty or lacks a column, :class:`SourcesIncomplete` is raised and no table is
+    touched.  Returns table_name, rows_in_file and rows_loaded, and appends them to ``target/_log``.
+    """
+    problems = check_sources(spark, folder, {t: REQUIRED_COLUMNS[t] for t in tables}, ".csv").collect()
+    if problems:
+        raise SourcesIncomplete("; ".join(" ".join(filter(None, p)) for p in problems))
+
+    def load(table: str):
+        def run() -> tuple[str, int, int]:
+            source = read_extract(spark, source_path(folder, table, ".csv"))
+            loaded = write_table(source.select(*(F.col(c).cast(raw_type(c)) for c in source.columns)), f"{target.rstrip('/')}/{table}")
+            # The count of the file parses every column, so that no line break within quotes ends a record.
+            return table, source.select(F.struct("*").alias("record")).where("record is not null").count(), loaded.count()
+        return run
+
+    log = spark.createDataFrame(list(run_concurrently({t: load(t) for t in tables}).values()),
+                                "table_name string, rows_in_file bigint, rows_loaded bigint")
+    append_table(log.withColumn("loaded_at", F.current_timestamp()), f"{target.rstrip('/')}/_log")
+    return log
+
+
 INGESTION_COLUMNS = ("run_id", "load_no", "table_name", "source_file", "rows_in_file", "rows_loaded", "ingested_at")
 
 

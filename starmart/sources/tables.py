@@ -60,9 +60,16 @@ PRIMARY_KEYS: dict[str, str] = {
 }
 
 
-def source_path(folder: str, table: str) -> str:
+def raw_type(column: str) -> str:
+    """The type of a column of a raw table, by its name; what isn't clean at the source stays text."""
+    if column.endswith("_id"):
+        return "bigint"
+    return {"extract_no": "int", "extracted_at": "timestamp_ntz", "last_edited_when": "timestamp_ntz"}.get(column, "string")
+
+
+def source_path(folder: str, table: str, suffix: str = ".parquet") -> str:
     """Location of a raw table inside a source folder."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+    return f"{folder.rstrip('/')}/{table}{suffix}"
 
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:

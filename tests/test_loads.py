@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.jobs import ingest_raw_extracts
 from starmart.plans.load import (LoadStopped, Warehouse, export_run_evidence, incremental_load, initial_load, run_history,
                                  same_rows)
-from starmart.sources.extracts import check_sources, read_extract
+from starmart.sources.extracts import SourcesIncomplete, check_sources, load_text_folder
 from starmart.sources.tables import SOURCE_TABLES
 
 
@@ -80,10 +80,19 @@ def test_source_problems_are_reported_together(spark, small, scratch):
     assert ("invoices", "missing", None) in got
 
 
-def test_delimited_extract_with_byte_order_mark_and_crlf(spark, scratch):
-    path = os.path.join(scratch, "Sales.BuyingGroups.csv")
-    # Made-up extract: byte-order mark, CRLF line ends, a doubled quote and the text NULL.
-    with open(path, "w", encoding="utf-8", newline="") as f:
-        f.write('﻿BuyingGroupID;BuyingGroupName\r\n1;"Tail ""Spin"" Toys"\r\n2;NULL\r\n')
-    df = read_extract(spark, path, ["BuyingGroupID", "BuyingGroupName"], null_token="NULL")
-    assert [tuple(r) for r in df.collect()] == [("1", 'Tail "Spin" Toys'), ("2", None)]
+def test_text_folder_loads_whole_or_not_at_all(spark, scratch):
+    # A made-up delivery: byte-order mark, line breaks and quotes inside quotes, null beside empty text.
+    def deliver(name, content):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as f:
+            f.write(content)
+
+    deliver("stock_item_groups.csv", "stock_item_id;stock_group_id;stock_item_stock_group_id\n7;2;1\n")
+    deliver("code_lists.csv", '\ufeffcode_name;code_id;list_name;extra\n" a;""b""\nc ";1;color;\n"";2;NULL;x\n;3;"color";\n')
+    target = os.path.join(scratch, "raw")
+    with pytest.raises(SourcesIncomplete, match="code_lists|cities"):
+        load_text_folder(spark, scratch, target, ["code_lists", "cities"])
+    assert not os.path.exists(target)
+    log = load_text_folder(spark, scratch, target, ["code_lists", "stock_item_groups"])
+    assert {tuple(r) for r in log.collect()} == {("code_lists", 3, 3), ("stock_item_groups", 1, 1)}
+    loaded = spark.read.parquet(f"{target}/code_lists").select("list_name", "code_id", "code_name", "extra")
+    assert {tuple(r) for r in loaded.collect()} == {("color", 1, ' a;"b"\nc ', None), ("NULL", 2, "", "x"), ("color", 3, None, None)}
