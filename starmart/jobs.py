@@ -33,16 +33,22 @@ from starmart.plans.valuation import fifo_valuation
 from starmart.sources import delimited as DL
 from starmart.sources import extracts as EX
 from starmart.sources import tables as TB
-from starmart.sources.sinks import materialize, new_run_folder, write_table
+from starmart.sources.sinks import materialize, new_run_folder, work_root, write_table
 from starmart.sources.tables import read_source
 from starmart.streaming import merges as MG
 from starmart.streaming import sales as ST
+from starmart.streaming.upsert import latest_per_key
 
 
 def _write(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return write_table(df, f"{new_run_folder(spark, name)}/{name}")
 
 
+def _audit(spark: SparkSession) -> L.Warehouse:
+    """The audit tables of jobs that run outside a load."""
+    return L.Warehouse(spark, f"{work_root(spark)}/starmart/jobs")
+
+
 def _last_extract(spark: SparkSession, folder: str) -> int:
     return int(read_source(spark, folder, "customers").agg(F.max("extract_no")).first()[0])
 
@@ -201,8 +207,8 @@ def _landed(spark: SparkSession, folder: str, extract_no: int | None = 1, run_id
 
 
 def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Lands every raw table with all its rows and returns file rows against loaded rows."""
-    return _landed(spark, folder, extract_no=None)[1]
+    """Lands every raw table with all its rows; returns file rows against loaded rows, also appended to the audit."""
+    return _audit(spark).record("ingestion_log", _landed(spark, folder, extract_no=None)[1])
 
 
 def raw_key_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,16 +241,20 @@ def unknown_member_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, folder: str, run_id: str = "gate-1") -> DataFrame:
-    """The raw ('oltp') stage evaluated by the gate: every check with its status."""
+    """The raw ('oltp') stage evaluated by the gate: every check with its status, also appended to the audit.
+
+    A load stops on what this returns (:func:`starmart.plans.load.initial_load`).
+    """
     landed, counts = _landed(spark, folder)
     parts = [*C.raw_key_checks_parts(landed, counts), *C.raw_business_rule_warnings_parts(landed)]
-    return Q.with_status(Q.evaluate(parts), run_id)
+    checked = Q.with_status(Q.evaluate(parts), run_id).withColumn("checked_at", F.current_timestamp())
+    return _audit(spark).record("dq_results", checked).drop("checked_at")
 
 
 def table_counts_snapshot(spark: SparkSession, folder: str, run_id: str = "snapshot-1",
                           load_no: int = 1) -> DataFrame:
-    """Row counts of the warehouse tables built from the folder."""
-    return C.table_counts(SalesMart.shared(spark, folder), run_id, load_no)
+    """Row counts of the warehouse tables built from the folder, also appended to the audit."""
+    return _audit(spark).record("table_counts", C.table_counts(SalesMart.shared(spark, folder), run_id, load_no))
 
 
 def rerun_stability_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,10 +335,10 @@ def export_business_reports(spark: SparkSession, folder: str) -> DataFrame:
     for extract_no in range(2, last + 1):
         L.incremental_load(spark, folder, root, extract_no, f"extract-{extract_no}", enforce=(),
                            export_reports=extract_no == last)
-    wh = L.Warehouse(spark, root)
+    reports = L.Warehouse(spark, root).reports_folder(f"extract-{last}")
     parts = []
     for name in R.EXPORTED_REPORTS:
-        csv = spark.read.option("header", True).csv(f"{wh.run_folder(f'extract-{last}')}/reports/{name}")
+        csv = spark.read.option("header", True).csv(f"{reports}/{name}")
         parts.append(csv.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
                         .select(F.lit(name).alias("report_name"), "rows_written"))
     out = parts[0]
@@ -440,8 +450,9 @@ def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 def backorder_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Trains on past picked lines and returns the short-pick risk of every line not yet picked."""
     mart = SalesMart.shared(spark, folder)
-    model, history, _ = MOD.backorder_risk_model(mart.order_lines, mart.sales_orders)
-    return MOD.score_open_lines(model, mart.order_lines, mart.sales_orders, history)
+    lines = latest_per_key(mart.order_lines, "order_line_id", "last_edited_when")
+    model, history, _ = MOD.backorder_risk_model(lines, mart.sales_orders)
+    return MOD.score_open_lines(model, lines, mart.sales_orders, history)
 
 
 # Streams and incremental merges.

@@ -50,7 +50,7 @@ def approx_top_items_by_quantity(order_lines: DataFrame, min_share: float = 0.01
     lines = order_lines.where(F.col("quantity").isNotNull() & F.col("stock_item_id").isNotNull())
     per_item = lines.groupBy("stock_item_id").agg(F.sum("quantity").cast("double").alias("est_quantity"))
     total = per_item.agg(F.sum("est_quantity").alias("_total"), F.lit(1).alias("_j"))
-    with_total = per_item.withColumn("_j", F.lit(1)).join(total, "_j")
+    with_total = per_item.withColumn("_j", F.lit(1)).join(F.broadcast(total), "_j")
     out = with_total.withColumn("share", F.col("est_quantity") / F.col("_total")) \
                     .where(F.col("share") >= min_share)
     return out.select("stock_item_id", "est_quantity", "share").orderBy(F.col("est_quantity").desc(), "stock_item_id")

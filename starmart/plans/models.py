@@ -21,9 +21,10 @@ def customer_rfm_segments(invoices: DataFrame, invoice_lines: DataFrame, custome
     Recency is days from the last invoice to ``as_of`` (default: the day after the latest
     invoice).  Scores come from approximate quintile boundaries computed in one
     aggregate, so no window ranks all customers in one task.  Customers are those of the
-    latest extract; customers without invoices are left out.
+    latest extract; customers without invoices are left out.  An invoice line that was sent again
+    counts once.
     """
-    value = invoice_lines.groupBy("invoice_id").agg(F.sum("extended_price").alias("_v"))
+    value = invoice_lines.dropDuplicates(["invoice_line_id"]).groupBy("invoice_id").agg(F.sum("extended_price").alias("_v"))
     inv = invoices.select("invoice_id", "customer_id", "invoice_date").join(value, "invoice_id", "left")
     per = inv.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull()).groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"), F.count_distinct("invoice_id").alias("frequency"),
@@ -32,10 +33,10 @@ def customer_rfm_segments(invoices: DataFrame, invoice_lines: DataFrame, custome
         per = per.withColumn("_ref", F.lit(as_of.isoformat()).cast("date"))
     else:
         newest = per.agg(F.date_add(F.max("_last"), 1).alias("_ref"), F.lit(1).alias("_j"))
-        per = per.withColumn("_j", F.lit(1)).join(newest, "_j").drop("_j")
+        per = per.withColumn("_j", F.lit(1)).join(F.broadcast(newest), "_j").drop("_j")
     per = per.withColumn("recency_days", F.datediff(F.col("_ref"), F.col("_last")).cast("int"))
     latest = customers.agg(F.max("extract_no").alias("_e"))
-    known = customers.join(latest, customers["extract_no"] == latest["_e"]).select(
+    known = customers.join(F.broadcast(latest), customers["extract_no"] == latest["_e"]).select(
         F.col("customer_id").cast("bigint")).distinct()
     per = per.join(known, "customer_id")
     probs = [0.2, 0.4, 0.6, 0.8]
@@ -43,7 +44,7 @@ def customer_rfm_segments(invoices: DataFrame, invoice_lines: DataFrame, custome
                    F.percentile_approx("frequency", probs, 1000).alias("_fc"),
                    F.percentile_approx(F.col("monetary").cast("double"), probs, 1000).alias("_mc"),
                    F.lit(1).alias("_j"))
-    scored = per.withColumn("_j", F.lit(1)).join(cuts, "_j")
+    scored = per.withColumn("_j", F.lit(1)).join(F.broadcast(cuts), "_j")
 
     def score(col: str, cuts_col: str, low_is_good: bool) -> Column:
         above = sum(F.when(F.col(col) > F.col(cuts_col)[i], 1).otherwise(0) for i in range(4))
@@ -60,30 +61,22 @@ def customer_rfm_segments(invoices: DataFrame, invoice_lines: DataFrame, custome
     return scored.withColumn("segment", seg).orderBy("customer_id")
 
 
-def _smoothed_rate(lines: DataFrame, key: str, prior: Column, weight: float, name: str) -> DataFrame:
-    g = lines.groupBy(key).agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"),
-                               F.max(prior).alias("_prior"))
-    return g.select(key, ((F.col("_pos") + F.col("_prior") * weight) / (F.col("_n") + weight)).alias(name))
-
-
-def backorder_features(lines: DataFrame, history: DataFrame, weight: float = 20.0) -> DataFrame:
+def backorder_features(lines: DataFrame, history: DataFrame, weight: float = 20.0, leave_out: bool = False) -> DataFrame:
     """Features of order lines from the short-pick history of their item and customer.
 
-    Rates are smoothed towards the overall rate with ``weight`` pseudo-lines, so rare
-    items and customers do not get extreme rates.
+    Rates are smoothed towards the overall rate with ``weight`` pseudo-lines, so rare items and
+    customers do not get extreme rates.  With ``leave_out`` the lines are part of the history, and
+    each is left out of its own rates, which would otherwise give its label away.
     """
     base = history.agg(F.avg("label").alias("_base"), F.lit(1).alias("_j"))
-    base_rate = F.col("_base")
-    with_base = history.withColumn("_j", F.lit(1)).join(base, "_j")
-    item = _smoothed_rate(with_base, "stock_item_id", base_rate, weight, "item_rate")
-    cust = _smoothed_rate(with_base, "customer_id", base_rate, weight, "customer_rate")
-    out = lines.withColumn("_j", F.lit(1)).join(base, "_j").join(item, "stock_item_id", "left") \
-               .join(cust, "customer_id", "left")
-    return out.withColumns({
-        "item_rate": F.coalesce(F.col("item_rate"), F.col("_base")),
-        "customer_rate": F.coalesce(F.col("customer_rate"), F.col("_base")),
-        "log_quantity": F.log1p(F.greatest(F.coalesce(F.col("quantity"), F.lit(0)), F.lit(0)).cast("double")),
-    }).drop("_j", "_base")
+    out = lines.withColumn("_j", F.lit(1)).join(F.broadcast(base), "_j").drop("_j")
+    own, one = (F.col("label"), F.lit(1)) if leave_out else (F.lit(0.0), F.lit(0))
+    for key, name in (("stock_item_id", "item_rate"), ("customer_id", "customer_rate")):
+        picked = history.groupBy(key).agg(F.sum("label").alias("_short"), F.count(F.lit(1)).alias("_lines"))
+        rate = (F.col("_short") - own + F.col("_base") * weight) / (F.col("_lines") - one + weight)
+        out = out.join(picked, key, "left").withColumn(name, F.coalesce(rate, F.col("_base"))).drop("_short", "_lines")
+    quantity = F.greatest(F.coalesce(F.col("quantity"), F.lit(0)), F.lit(0)).cast("double")
+    return out.withColumn("log_quantity", F.log1p(quantity)).drop("_base")
 
 
 def backorder_training_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -110,7 +103,7 @@ def backorder_risk_model(order_lines: DataFrame, orders: DataFrame, cutoff: dt.d
         cutoff = dt.date(1970, 1, 1) + dt.timedelta(days=int(cut))
     c = F.lit(cutoff.isoformat()).cast("date")
     history = lines.where(F.col("order_date") < c)
-    train = backorder_features(history, history)
+    train = backorder_features(history, history, leave_out=True)
     held_out = backorder_features(lines.where(F.col("order_date") >= c), history)
     assembler = VectorAssembler(inputCols=["item_rate", "customer_rate", "log_quantity"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

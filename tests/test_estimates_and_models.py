@@ -1,5 +1,7 @@
 import datetime as dt
+from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import estimates as E
@@ -84,3 +86,20 @@ def test_risk_model_finds_an_item_signal(spark):
     model, _, held_out = backorder_risk_model(ol, so)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     assert auc > 0.75
+
+
+def test_lines_stay_out_of_their_own_rates(spark):
+    from starmart.plans.models import backorder_features
+    history = spark.createDataFrame([(1, 1, 5, 1.0), (1, 2, 5, 0.0), (2, 3, 5, 1.0)], "stock_item_id long, customer_id long, quantity int, label double")
+    got = {r.customer_id: (r.item_rate, r.customer_rate) for r in backorder_features(history, history, weight=1.0, leave_out=True).collect()}
+    base = 2 / 3
+    assert got == {1: pytest.approx((base / 2, base)), 2: pytest.approx(((1 + base) / 2, base)), 3: pytest.approx((base, base))}
+
+
+def test_lines_sent_again_add_no_value_to_a_customer(spark):
+    from starmart.plans.models import customer_rfm_segments
+    day = dt.date(2021, 1, 1)
+    lines = spark.createDataFrame([(1, 1, D("5.00")), (1, 1, D("5.00")), (2, 1, D("5.00"))], "invoice_line_id long, invoice_id long, extended_price decimal(18,2)")
+    (row,) = customer_rfm_segments(spark.createDataFrame([(1, 7, day)], "invoice_id long, customer_id long, invoice_date date"), lines,
+                                   spark.createDataFrame([(7, 1)], "customer_id long, extract_no int")).collect()
+    assert (row.monetary, row.frequency, row.recency_days) == (D("10.00"), 1, 1)

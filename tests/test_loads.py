@@ -7,7 +7,7 @@ from starmart.jobs import ingest_raw_extracts
 from starmart.plans.load import (LoadStopped, Warehouse, export_run_evidence, incremental_load, initial_load, run_history,
                                  same_rows)
 from starmart.sources.extracts import SourcesIncomplete, check_sources, load_text_folder
-from starmart.sources.tables import SOURCE_TABLES
+from starmart.sources.tables import REQUIRED_COLUMNS, SOURCE_TABLES, raw_type
 
 
 def test_gated_load_publishes_nothing_and_keeps_the_last_good_tables(spark, small, scratch):
@@ -61,6 +61,36 @@ def test_a_restarted_run_leaves_published_tables_alone_and_reports_once(spark, s
                for t in first if t.startswith("fact_"))
 
 
+def clean_source(spark, folder):
+    """Made-up tables without a fault: every id is 1, so all of them resolve."""
+    values = {"extract_no": "1", "extracted_at": "2019-12-31 20:00:00", "last_edited_when": "2020-01-02 10:00:00", "order_date": "2020-01-02",
+              "expected_delivery_date": "2020-01-03", "invoice_date": "2020-01-03", "account_opened_date": "2019-01-01",
+              "picking_completed_when": "2020-01-02 12:00:00", "confirmed_delivery_time": "2020-01-04 09:00:00", "quantity": "4", "picked_quantity": "4",
+              "unit_price": "2.50", "tax_rate": "10.000", "tax_amount": "1.00", "extended_price": "11.00", "line_profit": "3.00"}
+    for table, columns in REQUIRED_COLUMNS.items():
+        row = spark.range(1).select(*(F.lit(values.get(c, "1")).cast(raw_type(c)).alias(c) for c in columns if c != "backorder_order_id"),
+                                    *(F.lit(None).cast("bigint").alias(c) for c in columns if c == "backorder_order_id"))
+        if table == "code_lists":
+            lists = ("customer_category", "buying_group", "delivery_method", "color", "package_type", "stock_group", "supplier")
+            row = row.withColumn("list_name", F.explode(F.array(*map(F.lit, lists))))
+        row.write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_clean_source_passes_its_gates_publishes_and_exports(spark, scratch):
+    source, root = f"{scratch}/source", f"{scratch}/wh"
+    clean_source(spark, source)
+    wh, reports = Warehouse(spark, root), []
+    for _ in range(2):
+        checks = initial_load(spark, source, root, "r1").collect()
+        assert {c["stage"] for c in checks} == {"oltp", "olap"} and not [c for c in checks if c["status"] == "FAIL"]
+        reports.append(wh.reports_folder("r1"))
+    assert wh.current("fact_sale").count() == wh.current("fact_order").count() == 1
+    assert reports[0] != reports[1]  # the second attempt leaves the reports of the first alone
+    for folder in reports:
+        (row,) = spark.read.option("header", True).csv(f"{folder}/sales_by_fiscal_month").collect()
+        assert (row["calendar_month"], row["quantity_sold"], row["sales_including_tax"]) == ("2020-01", "4", "11.00")
+
+
 def test_every_row_of_every_source_is_landed(spark, small):
     rows = ingest_raw_extracts(spark, small).collect()
     sources = {r["table_name"]: spark.read.parquet(f"{small}/{r['table_name']}.parquet").count() for r in rows}
