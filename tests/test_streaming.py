@@ -147,3 +147,20 @@ def test_a_batch_stored_twice_replaces_only_itself(spark, scratch):
     table.append(rows((1, 2, "c"), (2, 4, "late"), (3, 1, "d")), 1)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 2, "c"), (2, 5, "b"), (3, 1, "d")]
     assert stored == {f: os.path.getmtime(os.path.join(scratch, "t/batch=0", f)) for f in stored}
+
+
+def test_a_compacted_table_reads_the_same_and_takes_further_batches(spark, scratch):
+    batches = [[(1, 1, "a"), (2, 5, "b")], [(1, 3, "c"), (2, 4, "late")], [(3, 1, "d")], [(1, 3, "again"), (2, 9, "new")]]
+    frame = lambda rows: spark.createDataFrame(rows, "id long, version int, value string")
+    table = VersionedTable(f"{scratch}/table", ("id",), ("version",))
+    for n, rows in enumerate(batches[:3]):
+        table.append(frame(rows), n)
+    small = table.compact(spark, f"{scratch}/compact")
+    values = lambda t: {r.id: r.value for r in t.read(spark).collect()}
+    assert values(small) == values(table) == {1: "c", 2: "b", 3: "d"}
+    assert spark.read.parquet(small.path).count() == 3
+    for t in (table, small):
+        t.append(frame(batches[3]), 3)
+        assert values(t) == {1: "again", 2: "new", 3: "d"}
+        touched = t.read_touched(frame([(0, 0, "late"), (0, 0, "new")]), "value").collect()
+        assert [(r.id, r.value) for r in touched] == [(2, "new")]
