@@ -37,6 +37,7 @@ from starmart.sources.sinks import materialize, new_run_folder, work_root, write
 from starmart.sources.tables import read_source
 from starmart.streaming import merges as MG
 from starmart.streaming import sales as ST
+from starmart.streaming import sessions as SES
 from starmart.streaming.upsert import latest_per_key
 
 
@@ -572,3 +573,10 @@ def stream_customer_ledger(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "customer_ledger")
     ST.customer_ledger(_stream_of(spark, folder, "extract_files"), f"{run}/sink", f"{run}/checkpoint")
     return ST.customer_ledger_table(f"{run}/sink").read(spark).drop("record_no")
+
+
+def stream_event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the events into user sessions."""
+    run = new_run_folder(spark, "event_sessions")
+    SES.event_sessions(_stream_of(spark, folder, "events"), run, f"{run}/checkpoint")
+    return SES.stored_sessions(spark, run)
