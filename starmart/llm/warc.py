@@ -203,10 +203,11 @@ def revisits(pages: DataFrame) -> DataFrame:
 
     digested = pages.select("page_id", "url", html.alias("html")).mapInArrow(
         run, "page_id long, url string, html string, digest string")
-    newest = (materialize(digested.select("page_id", "digest"), "digests").groupBy("digest")
-              .agg(F.max("page_id").alias("newest")))
-    return (digested.join(newest, "digest")
-            .withColumn("refers_to", F.when(F.col("page_id") < F.col("newest"), F.col("newest"))).drop("newest"))
+    digests = materialize(digested.select("page_id", "digest"), "digests")
+    newest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
+    # Pages meet their verdicts by digest and id, so that the copies of one payload don't gather in one task.
+    older = digests.join(newest, "digest").where("page_id < refers_to").distinct()
+    return digested.join(older, ["digest", "page_id"], "left").select("page_id", "url", "html", "digest", "refers_to")
 
 
 def archived(pages: DataFrame) -> DataFrame:
