@@ -27,14 +27,17 @@ from starmart.plans import models as MOD
 from starmart.plans import partitioned as PART
 from starmart.plans import reports as R
 from starmart.plans import staging as S
+from starmart.plans.demand import forecast, weekly_demand
 from starmart.plans.hourly import HourlyWarehouse, arrivals
 from starmart.plans.mart import SalesMart
+from starmart.plans.profiling import column_profiles
 from starmart.plans.valuation import fifo_valuation
 from starmart.sources import delimited as DL
 from starmart.sources import extracts as EX
 from starmart.sources import tables as TB
 from starmart.sources.sinks import materialize, new_run_folder, work_root, write_table
 from starmart.sources.tables import read_source
+from starmart.streaming import matching as MT
 from starmart.streaming import merges as MG
 from starmart.streaming import sales as ST
 from starmart.streaming import sessions as SES
@@ -580,3 +583,21 @@ def stream_event_sessions(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "event_sessions")
     SES.event_sessions(_stream_of(spark, folder, "events"), run, f"{run}/checkpoint")
     return SES.stored_sessions(spark, run)
+
+
+def stream_match_orders_to_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams order lines and invoice lines, and matches goods ordered with goods billed."""
+    run = new_run_folder(spark, "line_matches")
+    MT.match_lines(_stream_of(spark, folder, "order_lines"), _stream_of(spark, folder, "invoice_lines"),
+                   read_source(spark, folder, "invoices"), run, f"{run}/checkpoint")
+    return MT.matches(spark, run)
+
+
+def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, different and readable values of every column of the raw tables."""
+    return column_profiles({table: read_source(spark, folder, table) for table in TB.SOURCE_TABLES})
+
+
+def forecast_item_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly demand per product: the last 12 weeks beside their forecast, and the next 12."""
+    return forecast(weekly_demand(S.clean_order_lines(read_source(spark, folder, "order_lines")), clean_sales_orders(spark, folder)))
