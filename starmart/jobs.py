@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality as Q
 from starmart.operators import scd as SCD
+from starmart.operators.neighbours import nearest_vectors as most_similar
 from starmart.plans import analysis as A
 from starmart.plans import checks as C
 from starmart.plans import dimensions as D
@@ -595,9 +596,14 @@ def stream_match_orders_to_invoices(spark: SparkSession, folder: str) -> DataFra
 
 def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, different and readable values of every column of the raw tables."""
-    return column_profiles({table: read_source(spark, folder, table) for table in TB.SOURCE_TABLES})
+    return column_profiles({table: spark.read.parquet(TB.source_path(folder, table)) for table in TB.SOURCE_TABLES})
 
 
 def forecast_item_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly demand per product: the last 12 weeks beside their forecast, and the next 12."""
     return forecast(weekly_demand(S.clean_order_lines(read_source(spark, folder, "order_lines")), clean_sales_orders(spark, folder)))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most similar others of every vector, from an index that stays for later searches."""
+    return most_similar(read_source(spark, folder, "embeddings"), new_run_folder(spark, "vector_index"))
