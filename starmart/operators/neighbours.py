@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starmart.sources.sinks import materialize, write_table
 
 SAMPLE = 200_000    # about how many directions the centres are fitted on at most
+CELL = 2_000        # directions in a cell, on average; more where the sample is too small for so many centres
 TESTED = 200        # directions whose exact neighbours are found to measure recall
 BLOCK = 20_000      # directions that a task compares with as many others at once
 STEP = 500          # directions whose similarities are held at once
@@ -88,7 +89,7 @@ class VectorIndex:
         members = write_table(units, f"{path}/members")
         distinct = materialize(members.groupBy("direction").agg(F.first("unit").alias("unit")), "distinct")
         n = distinct.count()
-        cells = max(1, min(math.isqrt(n), SAMPLE // 20))
+        cells = max(1, min(math.ceil(n / CELL), SAMPLE // 20))
         # The keys are hashes, so this takes directions at random.
         sample = distinct.where(F.pmod("direction", F.lit(max(1, n // SAMPLE))) == 0)
         fitted = KMeans(k=cells, maxIter=8, seed=1).fit(sample.select(array_to_vector("unit").alias("features"))).clusterCenters() \

@@ -36,6 +36,7 @@ def check(rows, vectors, k):
 
 def test_neighbours_in_groups_with_copies_and_large_cells(spark, scratch, monkeypatch):
     monkeypatch.setattr(N, "BLOCK", 16)
+    monkeypatch.setattr(N, "CELL", 20)
     rng = np.random.default_rng(3)
     middles = rng.normal(size=(8, 12)) * 3
     vectors = {i: (middles[i % 8] + rng.normal(size=12)).tolist() for i in range(300)}
