@@ -80,7 +80,9 @@ def close_fingerprints(fingerprints: DataFrame) -> DataFrame:
     # Equal points meet at themselves, not again at each of their neighbours.
     once = (F.col("step_u") != F.col("step_v")) | (F.col("step_u") == 0)
     few = F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= 2
-    return a.join(b, (a["cell"] == b["cell"]) & (F.col("u") < F.col("v")) & once & few).select("u", "v")
+    # Some fifty rows stand for a fingerprint here, which the planner's estimate leaves out: it would
+    # gather them all on the driver to broadcast them.
+    return a.join(b.hint("merge"), (a["cell"] == b["cell"]) & (F.col("u") < F.col("v")) & once & few).select("u", "v")
 
 
 def similar_fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:

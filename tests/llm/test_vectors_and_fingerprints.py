@@ -12,6 +12,7 @@ import xxhash
 from starmart.llm.clusters import clustered, nearest_centroids, principal_axes, rotated
 from starmart.llm.codes import PartTrie, compressed
 from starmart.llm.simhash import close_fingerprints, fingerprint, similar_fingerprints
+from tests.plan_text import plan_text
 
 NAN, INF = float("nan"), float("inf")
 
@@ -139,6 +140,10 @@ def test_close_fingerprints_are_all_pairs_within_two_bits(spark):
     assert {tuple(r) for r in got} == want and len(got) <= 2 * len(want)
 
 
+def test_grid_points_of_fingerprints_are_not_gathered_on_the_driver(spark):
+    assert "Broadcast" not in plan_text(close_fingerprints(spark.createDataFrame([(n,) for n in range(9)], "node long")))
+
+
 def test_fingerprint_groups(spark):
     words = [f"w{i}" for i in range(500)]
     prose = lambda seed, n=800: random.Random(seed).choices(words, k=n)
