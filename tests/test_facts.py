@@ -1,10 +1,12 @@
 """Both facts over a few made-up rows, with results worked out by hand."""
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
 
 from starmart.plans import facts as X
+from tests.plan_text import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +56,13 @@ def test_invoice_lines_take_the_version_of_the_invoice_date(star):
                                invoice_date_key=20200703, delivery_date_key=20200705, total_excluding_tax=D("10.00"),
                                total_including_tax=D("11.50"), profit=D("3.00"), days_order_to_invoice=3,
                                days_invoice_to_delivery=2) == got.asDict()
+
+
+def test_lines_are_shuffled_for_their_header_and_product_only(spark, star):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sales = plan_text(X.fact_sale(**{k: v for k, v in star.items() if k != "order_lines"}))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^]]*\binvoice_line_id#", sales)) == 2
