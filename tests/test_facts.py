@@ -58,11 +58,13 @@ def test_invoice_lines_take_the_version_of_the_invoice_date(star):
                                days_invoice_to_delivery=2) == got.asDict()
 
 
-def test_lines_are_shuffled_for_their_header_and_product_only(spark, star):
+def test_lines_are_shuffled_for_their_header_product_and_invoices_only(spark, star):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
+        orders = plan_text(X.fact_order(**star))
         sales = plan_text(X.fact_sale(**{k: v for k, v in star.items() if k != "order_lines"}))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^]]*\border_line_id#", orders)) == 3
     assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^]]*\binvoice_line_id#", sales)) == 2
