@@ -25,6 +25,25 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
 
 
+def _taken(spark: SparkSession, keyed: DataFrame, picks: Callable[[], DataFrame]) -> DataFrame:
+    """The documents of ``keyed`` that ``picks`` (key, copy) names, once for each different ``copy``.
+
+    Picks are stored as bits, one for each document, so that what is joined with the documents stays
+    small and their texts needn't be shuffled.
+    """
+    # Counted from 1, the keys of one input partition start a bitmap of their own.
+    place = F.col("key") + 1
+
+    def bits() -> DataFrame:
+        at = picks().select("copy", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+        return at.repartition("copy", "bucket").groupBy("copy", "bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (keyed.select("row", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+            .join(materialize_only(spark, bits, "taken"), "bucket")
+            .where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select("row.*"))
+
+
 def _standing(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
     """Of each group of documents the one with the smallest doc_id; missing ids come last.
 
@@ -36,9 +55,9 @@ def _standing(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], group:
         members = grouped(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), group)
         order = F.struct(F.col("id").isNull(), "id", "key")
         return (members.join(keyed.select("key", F.col("row.doc_id").alias("id")), "key")
-                .groupBy(group).agg(F.min_by("key", order).alias("key")).select("key"))
+                .groupBy(group).agg(F.min_by("key", order).alias("key")).select("key", F.lit(1).alias("copy")))
 
-    return keyed.join(materialize_only(docs.sparkSession, first_keys, "kept"), "key", "left_semi").select("row.*")
+    return _taken(docs.sparkSession, keyed, first_keys)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,10 +83,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
         # Drawn in an order that depends on the documents alone, not on where they are stored.
         sized = materialize(keyed.select(F.col("key").alias("document"), "row.source", n_words("row.text").alias("size"),
                                          F.xxhash64("row.doc_id", "row.text").alias("key")), "sizes")
-        return mixed(sized, SOURCE_WEIGHTS).where("copies > 0").select(F.col("document").alias("key"), F.col("copies").cast("int").alias("copies"))
+        return (mixed(sized, SOURCE_WEIGHTS).where("copies > 0")
+                .select(F.col("document").alias("key"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
 
-    return (keyed.join(materialize_only(spark, copies, "copies"), "key")
-            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
+    return _taken(spark, keyed, copies)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

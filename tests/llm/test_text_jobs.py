@@ -12,6 +12,8 @@ import zlib
 import pytest
 import tiktoken
 
+from pyspark.sql import functions as F
+
 from starmart.llm import bpe, chat
 from starmart.llm.exact import ContentTable, exact_duplicates, normalized
 from starmart.llm.jobs import chat_digests, tokenizer_ranks
@@ -22,6 +24,7 @@ from starmart.llm.quality import judged
 from starmart.llm.sharding import sharded
 from starmart.llm.toxicity import telling_terms, toxicity
 from starmart.llm.warc import archived, inflated
+from tests.plan_text import plan_text
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -246,6 +249,20 @@ def test_pipeline_keeps_texts_whose_ids_are_missing_or_shared(spark):
     assert {r.text for r in left} == {text for _, text, _ in rows} and len(left) in (10, 11)
 
 
+def test_pipeline_does_not_shuffle_texts_to_pick_them(spark):
+    import corpus_pipeline
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 5000).alias("text")).coalesce(1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # less than the ids take, more than a bit for each
+    try:
+        left = corpus_pipeline.distinct_texts(spark, docs, "")
+        assert "SortMergeJoin" not in plan_text(left)
+        assert {r.doc_id for r in left.collect()} == set(range(5000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_mix_makes_up_for_large_documents(spark):
     # One document holds most words of its source; another source has sizes of every magnitude.
     rows = [(0, "a", 60_000, 0, 7, "x")] + [(i, "a", 1 + i % 90, i, 7, "x") for i in range(1, 1000)]
