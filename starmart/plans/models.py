@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.sinks import materialize
+
 # Segment names by recency and frequency-value score bands, highest first.
 SEGMENTS = (
     ("champions", 4, 4), ("loyal", 3, 3), ("promising", 4, 1), ("needs_attention", 3, 1),
@@ -97,7 +99,8 @@ def backorder_risk_model(order_lines: DataFrame, orders: DataFrame, cutoff: dt.d
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    lines = backorder_training_lines(order_lines, orders).where(F.col("order_date").isNotNull())
+    # Stored, as the cutoff, every rate and the model read them again.
+    lines = materialize(backorder_training_lines(order_lines, orders).where(F.col("order_date").isNotNull()), "picked-lines")
     if cutoff is None:
         cut = lines.agg(F.percentile_approx(F.unix_date("order_date"), 0.8, 1000)).first()[0]
         cutoff = dt.date(1970, 1, 1) + dt.timedelta(days=int(cut))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import estimates as E
 from starmart.plans.mart import SalesMart
+from tests.plan_text import plan_text
 
 
 def test_distinct_estimate_within_five_percent(spark):
@@ -83,7 +84,8 @@ def test_risk_model_finds_an_item_signal(spark):
     ol = spark.createDataFrame(lines, "order_line_id bigint, order_id bigint, stock_item_id bigint, quantity int, "
                                       "picked_quantity int")
     so = spark.createDataFrame(orders, "order_id bigint, customer_id bigint, order_date date")
-    model, _, held_out = backorder_risk_model(ol, so)
+    model, history, held_out = backorder_risk_model(ol, so)
+    assert "Join" not in plan_text(history)  # read from storage, not joined again for every rate
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     assert auc > 0.75
 
