@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.jobs import ingest_raw_extracts
 from starmart.plans.load import (LoadStopped, Warehouse, export_run_evidence, incremental_load, initial_load, run_history,
                                  same_rows)
-from starmart.sources.extracts import SourcesIncomplete, check_sources, load_text_folder
+from starmart.sources.extracts import SourcesIncomplete, check_sources, load_text_folder, read_extract
 from starmart.sources.tables import REQUIRED_COLUMNS, SOURCE_TABLES, raw_type
 
 
@@ -126,3 +126,25 @@ def test_text_folder_loads_whole_or_not_at_all(spark, scratch):
     assert {tuple(r) for r in log.collect()} == {("code_lists", 3, 3), ("stock_item_groups", 1, 1)}
     loaded = spark.read.parquet(f"{target}/code_lists").select("list_name", "code_id", "code_name", "extra")
     assert {tuple(r) for r in loaded.collect()} == {("color", 1, ' a;"b"\nc ', None), ("NULL", 2, "", "x"), ("color", 3, None, None)}
+
+
+def test_a_text_file_is_read_in_pieces_cut_anywhere(spark, scratch):
+    # Made-up fields, some much longer than a piece.
+    texts = ["plain", "a;b", 'x"y', "line\nbreak", "long\n" * 40, "\n\n", '"', "", None]
+    rows = [(str(i), texts[i % len(texts)]) for i in range(90)]
+    path = os.path.join(scratch, "pieces.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeffid;value\n")
+        f.writelines(f"{i};" + ("" if v is None else '"' + v.replace('"', '""') + '"') + "\n" for i, v in rows)
+    sizes = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        read = read_extract(spark, path)
+        tasks = read.select(F.spark_partition_id()).distinct().count()
+        assert sorted(map(tuple, read.collect()), key=lambda r: int(r[0])) == rows
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 10
