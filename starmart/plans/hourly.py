@@ -70,6 +70,7 @@ class HourlyWarehouse:
         """Merges the customers that an extract changed; returns the history's path and the versions it opened."""
         before, path = self.dim_customer(), f"{self.root}/dim_customer/{run}"
         changed = staged.where(F.col("extract_no") == load.extract_no) if before is None else D.changed_customers(staged, load.extract_no)
+        changed = materialize(changed, "changed")
         after = write_table(scd_merge(before, changed, D.CUSTOMER_SPEC, load.effective_date, load.run_id, load.loaded_at), path)
         return path, after if before is None else after.join(before.select("customer_key"), "customer_key", "left_anti")
 
@@ -96,12 +97,12 @@ class HourlyWarehouse:
     def _fact_rows(self, orders: DataFrame, invoices: DataFrame, dim_customer: DataFrame) -> dict[str, DataFrame]:
         """The fact rows of all lines of the given orders and invoices."""
         raw, dims = self.raw, [dim_customer, *(self.dims[d] for d in ("dim_city", "dim_stock_item", "dim_employee"))]
-        order_lines = materialize(raw["order_lines"].read_touched(orders, "order_id"), "order-lines")
-        heads = materialize(raw["invoices"].read_touched(order_lines, "order_id"), "invoices")
+        order_lines = materialize(raw["order_lines"].read_touched(orders, "order_id").select(*X.ORDER_LINE_INPUT), "order-lines")
+        heads = materialize(raw["invoices"].read_touched(order_lines, "order_id").select(*X.INVOICE_INPUT), "invoices")
         fact_order = X.fact_order(order_lines, raw["sales_orders"].read_touched(order_lines, "order_id"),
                                   raw["invoice_lines"].read_touched(heads, "invoice_id"), heads, *dims)
-        invoice_lines = materialize(raw["invoice_lines"].read_touched(invoices, "invoice_id"), "invoice-lines")
-        heads = materialize(raw["invoices"].read_touched(invoice_lines, "invoice_id"), "invoices")
+        invoice_lines = materialize(raw["invoice_lines"].read_touched(invoices, "invoice_id").select(*X.INVOICE_LINE_INPUT), "invoice-lines")
+        heads = materialize(raw["invoices"].read_touched(invoice_lines, "invoice_id").select(*X.INVOICE_INPUT), "invoices")
         fact_sale = X.fact_sale(invoice_lines, heads, raw["sales_orders"].read_touched(heads, "order_id"), *dims)
         return {"fact_order": fact_order, "fact_sale": fact_sale}
 
@@ -163,5 +164,6 @@ def arrivals(table: DataFrame, part: int, parts: int) -> DataFrame:
     """
     place = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
     lengths = place.groupBy("_file").agg((F.max("_at") + 1).alias("_rows"))
-    return (place.join(lengths, "_file").where(F.floor(F.col("_at") * parts / F.col("_rows")) == part)
+    # One row for each file: broadcast, so that the rows stay where they are.
+    return (place.join(F.broadcast(lengths), "_file").where(F.floor(F.col("_at") * parts / F.col("_rows")) == part)
             .select(*table.columns))

@@ -66,5 +66,5 @@ def test_lines_are_shuffled_for_their_header_product_and_invoices_only(spark, st
         sales = plan_text(X.fact_sale(**{k: v for k, v in star.items() if k != "order_lines"}))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^]]*\border_line_id#", orders)) == 3
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^]]*\border_line_id#", orders)) == 2
     assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^]]*\binvoice_line_id#", sales)) == 2

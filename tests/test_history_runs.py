@@ -9,6 +9,7 @@ from starmart.plans import facts as X
 from starmart.plans import hourly, history
 from starmart.plans.mart import SalesMart
 from starmart.streaming.upsert import latest_per_key
+from tests.plan_text import plan_text
 
 TABLES = ("sales_orders", "order_lines", "invoices", "invoice_lines")
 
@@ -91,3 +92,24 @@ def test_a_run_that_was_cut_off_starts_again(spark, mart, scratch, monkeypatch):
             warehouse.update(0, arrived)
     assert warehouse.update(0, arrived) and not warehouse.update(0, arrived)
     assert warehouse.fact("fact_order").count() == arrived["order_lines"].select("order_line_id").distinct().count()
+
+
+def test_arrivals_are_picked_where_they_are_stored(spark, scratch):
+    spark.range(10).repartition(2).write.parquet(f"{scratch}/rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        parts = [hourly.arrivals(spark.read.parquet(f"{scratch}/rows"), n, 3) for n in range(3)]
+        assert "SortMergeJoin" not in plan_text(parts[0])
+        assert sorted(r.id for part in parts for r in part.collect()) == list(range(10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_fingerprints_tell_where_a_null_stands(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a long, b long")
+
+    assert same(table((1, None), (2, 3)), table((2, 3), (1, None)))
+    assert not same(table((1, None)), table((None, 1)))
+    assert not same(table((1, 2)), table((1, 2), (1, 2)))
