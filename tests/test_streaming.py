@@ -116,6 +116,17 @@ def test_order_line_merges_follow_late_invoices(spark, small, scratch):
     assert _same(got, want.select(*got.columns))
 
 
+def test_merges_store_only_what_the_facts_read_and_a_first_batch_takes_its_latest_lines(spark, small, scratch):
+    _, tables = _tables(spark, small)
+    lines = spark.read.parquet(f"{small}/order_lines.parquet")
+    root = os.path.join(scratch, "first")
+    M.merge_order_lines(lines, None, tables, root, 0)
+    assert "description" not in spark.read.parquet(f"{root}/order_lines").columns
+    got = M.fact_order_view(spark, root)
+    assert got.count() == lines.select("order_line_id").distinct().count()
+    assert got.agg({"invoiced_quantity": "max"}).first()[0] == 0
+
+
 def test_schema_of_stream_reader(spark, scratch):
     schema = T.StructType([T.StructField("a", T.LongType())])
     spark.createDataFrame([(1,)], schema).write.parquet(os.path.join(scratch, "x", "one.parquet"))
