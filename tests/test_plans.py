@@ -1,7 +1,11 @@
 """Shape of the physical plans: no Python in the hot path, no nested loops, no global single task."""
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from starmart.plans import reports as R
 from starmart.plans.mart import SalesMart
+from starmart.plans.staging import clean_customers
 from tests.plan_text import plan_text
 
 PYTHON = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -38,3 +42,9 @@ def test_reports_read_only_the_columns_they_use(spark, small):
 def test_cleaning_filters_reach_the_scan(spark, small):
     orders = spark.read.parquet(f"{small}/sales_orders.parquet").where("customer_id = 1")
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,1)]" in plan_text(orders)
+
+
+def test_customer_extracts_are_shuffled_once_for_copies_and_history(spark, small):
+    customers = clean_customers(spark.read.parquet(f"{small}/customers.parquet"))
+    numbered = customers.withColumn("n", F.row_number().over(Window.partitionBy("customer_id").orderBy("extract_no")))
+    assert plan_text(numbered).count(") Exchange\nInput") == 1
