@@ -1,11 +1,15 @@
 """Shape of the physical plans: no Python in the hot path, no nested loops, no global single task."""
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.plans import dimensions as D
 from starmart.plans import reports as R
 from starmart.plans.mart import SalesMart
 from starmart.plans.staging import clean_customers
+from starmart.sources.sinks import materialize
 from tests.plan_text import plan_text
 
 PYTHON = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -48,3 +52,13 @@ def test_customer_extracts_are_shuffled_once_for_copies_and_history(spark, small
     customers = clean_customers(spark.read.parquet(f"{small}/customers.parquet"))
     numbered = customers.withColumn("n", F.row_number().over(Window.partitionBy("customer_id").orderBy("extract_no")))
     assert plan_text(numbered).count(") Exchange\nInput") == 1
+
+
+def test_a_merge_computes_its_extract_once(spark, small):
+    def staged(extract_no):
+        return D.stage_customers(*(spark.read.parquet(f"{small}/{t}.parquet") for t in (
+            "customers", "code_lists", "people", "cities", "state_provinces")), extract_no)
+
+    first = materialize(D.dim_customer_initial(staged(1), "r1", None))
+    merged = D.apply_customer_snapshot(first, staged(2), dt.date(2020, 1, 1), "r2", None)
+    assert "people.parquet" not in plan_text(merged)
