@@ -68,3 +68,11 @@ def test_lines_are_shuffled_for_their_header_product_and_invoices_only(spark, st
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^]]*\border_line_id#", orders)) == 2
     assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^]]*\binvoice_line_id#", sales)) == 2
+
+
+def test_only_invoices_that_another_customer_pays_are_looked_up_again(spark, star):
+    plan = plan_text(X.fact_sale(**{k: v for k, v in star.items() if k != "order_lines"}))
+    assert re.search(r"Condition : .*NOT coalesce\(\(bill_to_customer_id#\d+L = customer_id#\d+L\), false\)", plan)
+    payers = {r.invoice_id: (r.customer_key, r.bill_to_customer_key)
+              for r in X.fact_sale(**{k: v for k, v in star.items() if k != "order_lines"}).collect()}
+    assert payers == {31: (2, -1), 32: (2, 2)}
