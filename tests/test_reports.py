@@ -92,3 +92,16 @@ def test_sales_of_customer_versions(star):
     assert rows(R.sales_by_customer_version(star["sales"], star["customers"])) == [
         (9, "Nook", "a", "N/A", "x", first, dt.date(2020, 10, 31), 1, low, low, D(44), True),
         (9, "Nook", "b", "N/A", "x", change, dt.date(9999, 12, 31), 2, high, high, D(44), True)]
+
+
+def test_invoices_are_counted_from_their_totals_as_from_their_lines(star):
+    # Made up: invoice 12 has a second line for another customer, salesperson and month.
+    sales = star["sales"].unionByName(star["sales"].where("invoice_id = 13").selectExpr(
+        "* except (invoice_id, salesperson_key, customer_key, invoice_date_key)", "12L invoice_id", "3L salesperson_key",
+        "1L customer_key", "20201030 invoice_date_key"))
+    totals = R.invoice_totals(sales)
+    assert sorted(r.invoice_id for r in totals.where("is_whole").collect()) == [11, 13, 14]
+    for report, others in ((R.sales_by_fiscal_month, ()), (R.top_customers, ("customers",)), (R.sales_by_customer_category, ("customers",)),
+                           (R.salespeople_ranking, ("orders", "people")), (R.sales_by_customer_version, ("customers",))):
+        others = [star[t] for t in others]
+        assert rows(report(totals, *others)) == rows(report(sales, *others))
